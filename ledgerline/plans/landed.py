@@ -13,6 +13,7 @@ from ledgerline.functions.text import upper_code
 from ledgerline.operators.quality import Rule, apply_rules, completeness, flag_reference, quarantine
 from ledgerline.operators.versions import split_versions
 from ledgerline.plans.common import live, sales_lines
+from ledgerline.session import ensure_checkpoint_dir
 from ledgerline.sources.feeds import parse_feed
 from ledgerline.sources.landing import (
     ORDER_FILE_COLUMNS,
@@ -113,8 +114,13 @@ def pending_layouts(drift: DataFrame, dataset: str = "orders_tsv") -> DataFrame:
 
 def catalog_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed seller listings from the catalog feed, with ``_rescued_data``,
-    ``_source_file`` and the file's ``arrived_at``."""
-    return parse_feed(_lines(spark, data_dir), "catalog", keep=("source_file", "arrived_at"))
+    ``_source_file`` and the file's ``arrived_at``.
+
+    Parsed once and checkpointed to the shared checkpoint folder, so jobs
+    that use the listings in several branches do not parse the feed again.
+    """
+    ensure_checkpoint_dir(spark)
+    return parse_feed(_lines(spark, data_dir), "catalog", keep=("source_file", "arrived_at")).checkpoint()
 
 
 def catalog_list_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,8 +216,10 @@ REVIEW_COLUMNS = ("review_id", "order_id", "customer_id", "product_id", "product
 
 
 def review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed reviews from the review feed with ``_rescued_data``, file and arrival time."""
-    return parse_feed(_lines(spark, data_dir), "reviews", keep=("source_file", "arrived_at"))
+    """Typed reviews from the review feed with ``_rescued_data``, file and
+    arrival time (parsed once and checkpointed, as for the listings)."""
+    ensure_checkpoint_dir(spark)
+    return parse_feed(_lines(spark, data_dir), "reviews", keep=("source_file", "arrived_at")).checkpoint()
 
 
 def silver_review_result(spark: SparkSession, data_dir: str):

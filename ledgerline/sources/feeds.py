@@ -73,25 +73,29 @@ def parse_json_lines(lines: DataFrame, schema: Sequence[tuple[str, str]],
                      keep: Sequence[str] = ("source_file",)) -> DataFrame:
     """Typed rows with ``_rescued_data`` from non-empty JSON lines.
 
-    ``keep`` lists input columns carried through (e.g. ``source_file``).
+    ``keep`` lists input columns carried through (e.g. ``source_file``). The
+    work is staged in projections (parse, then typed values and failure
+    flags, then the rescued object) so every variant lookup runs once per row.
     """
     names = [n for n, _ in schema]
     parsed = lines.filter(F.col("line") != "").select(
         *keep, "line", F.from_json(F.col("line"), "map<string,variant>").alias(_MAP))
     m = F.col(_MAP)
-    fields, failed = [], []
-    for name, dtype in schema:
+    staged = []
+    for i, (name, dtype) in enumerate(schema):
         raw = m[name]
         kind = F.schema_of_variant(raw)
         value = _typed(raw, kind, dtype)
-        fields.append(value.alias(name))
-        failed.append(F.when(raw.isNotNull() & (kind != "VOID") & value.isNull(), F.lit(name)))
-    failed_names = F.array_compact(F.array(*failed))
-    rescued_map = F.map_filter(m, lambda k, v: ~k.isin(*names) | F.array_contains(failed_names, k))
+        staged += [value.alias(f"__v{i}"), (raw.isNotNull() & (kind != "VOID") & value.isNull()).alias(f"__f{i}")]
+    typed = parsed.select(*keep, "line", _MAP, *staged)
+    failed = F.array_compact(F.array(*[F.when(F.col(f"__f{i}"), F.lit(n)) for i, n in enumerate(names)]))
+    flagged = typed.select(*keep, "line", _MAP, *[F.col(f"__v{i}") for i in range(len(names))],
+                           failed.alias("__failed"))
+    rescued_map = F.map_filter(m, lambda k, v: ~k.isin(*names) | F.array_contains(F.col("__failed"), k))
     rescued = (F.when(m.isNull(), F.to_json(F.create_map(F.lit("_corrupt_record"), F.col("line"))))
                .when(F.size(rescued_map) > 0, F.to_json(rescued_map)))
-    typed = [F.when(m.isNotNull(), f) for f in fields]
-    return parsed.select(*keep, *[t.alias(n) for t, n in zip(typed, names)], rescued.alias("_rescued_data"))
+    fields = [F.when(m.isNotNull(), F.col(f"__v{i}")).alias(n) for i, n in enumerate(names)]
+    return flagged.select(*keep, *fields, rescued.alias("_rescued_data"))
 
 
 def feed_lines(lines: DataFrame, feed: str) -> DataFrame:

@@ -20,12 +20,11 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.utils import AnalysisException
 
 from ledgerline.functions.text import upper_code
 from ledgerline.plans.landed import ORDER_BRONZE_COLUMNS, ORDER_FILE_SUFFIX, ORDER_FILES_PREFIX, parse_order_files
@@ -200,46 +199,48 @@ def feed_to_bronze(lines: DataFrame, feed: str, bronze_dir: str, checkpoint: str
 
 EVENT_DEDUP_COLUMNS = ("event_id", "order_id", "customer_id", "event_type", "event_timestamp",
                        "_source_file", "_ingest_ts")
-EVENT_DEDUP_SCHEMA = ("event_id string, order_id bigint, customer_id bigint, event_type string, "
-                      "event_timestamp timestamp, _source_file string, _ingest_ts timestamp")
 
 
-def _first_arrival_fn(columns: tuple[str, ...]):
-    """State function emitting an event id's first arrival once.
-
-    Built as a closure so it ships to Python workers by value.
-    """
-    cols = list(columns)
-
-    def first_arrival(key, batches, state):
-        frames = list(batches)
-        if state.exists:
-            yield pd.DataFrame(columns=cols)
-            return
-        rows = pd.concat(frames, ignore_index=True)
-        rows = rows.sort_values(["_ingest_ts", "_source_file", "event_timestamp"], na_position="last",
-                                kind="stable")
-        state.update((True,))
-        yield rows.head(1)[cols]
-
-    return first_arrival
+def _read_seen(spark: SparkSession, state_dir: str, before: int) -> DataFrame:
+    try:
+        seen = spark.read.parquet(state_dir)
+    except AnalysisException:
+        return spark.createDataFrame([], "event_id string")
+    return seen.filter(F.col("batch_id") < before).select("event_id")
 
 
 def dedup_events(events: DataFrame, out_dir: str, quarantine_dir: str, checkpoint: str,
-                 trigger: str = AVAILABLE_NOW) -> list[StreamingQuery]:
+                 trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     """Drop repeated events, keeping each event id's first arrival (by ingest
-    time, then file, then event time). Seen ids live in the checkpointed state
-    store, so a restart drops repeats of events seen before the stop. Rows
-    without an event id go to a quarantine folder."""
-    keyed = events.filter(F.col("event_id").isNotNull()).select(*EVENT_DEDUP_COLUMNS)
-    firsts = keyed.groupBy("event_id").applyInPandasWithState(
-        _first_arrival_fn(EVENT_DEDUP_COLUMNS), EVENT_DEDUP_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
-    main = _start(firsts.writeStream.format("parquet").outputMode("append")
-                  .option("checkpointLocation", path_join(checkpoint, "dedup")).option("path", out_dir), trigger)
-    quarantine = _start(events.filter(F.col("event_id").isNull()).writeStream.format("parquet")
-                        .outputMode("append").option("checkpointLocation", path_join(checkpoint, "quarantine"))
-                        .option("path", quarantine_dir), trigger)
-    return [main, quarantine]
+    time, then file, then event time; NULL times last).
+
+    Each micro-batch is reduced to one row per event id with a map-side
+    combined aggregate, then anti-joined with the ids seen by earlier batches.
+    Seen ids are stored per batch under the checkpoint folder, so a restart
+    drops repeats of events seen before the stop, and a replayed batch
+    replaces only its own output. Rows without an event id go to quarantine.
+    """
+    state_dir = path_join(checkpoint, "seen_ids")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rest = [c for c in EVENT_DEDUP_COLUMNS if c not in ("event_id", "_ingest_ts", "_source_file",
+                                                            "event_timestamp")]
+        arrival = F.struct(F.col("_ingest_ts").isNull().alias("__a"), "_ingest_ts", "_source_file",
+                           F.col("event_timestamp").isNull().alias("__b"), "event_timestamp", *rest)
+        firsts = (batch.filter(F.col("event_id").isNotNull())
+                  .groupBy("event_id").agg(F.min(arrival).alias("__f"))
+                  .select("event_id", *[F.col(f"__f.{c}").alias(c) for c in EVENT_DEDUP_COLUMNS if c != "event_id"]))
+        new = firsts.join(_read_seen(spark, state_dir, batch_id), "event_id", "left_anti").select(
+            *EVENT_DEDUP_COLUMNS)
+        new.write.mode("overwrite").parquet(_batch_folder(out_dir, batch_id))
+        written = spark.read.parquet(_batch_folder(out_dir, batch_id))
+        written.select("event_id").write.mode("overwrite").parquet(_batch_folder(state_dir, batch_id))
+        batch.filter(F.col("event_id").isNull()).write.mode("overwrite").parquet(
+            _batch_folder(quarantine_dir, batch_id))
+
+    writer = events.writeStream.foreachBatch(process).option("checkpointLocation", path_join(checkpoint, "dedup"))
+    return _start(writer, trigger)
 
 
 def hourly_event_counts(events: DataFrame, out_dir: str, checkpoint: str, lateness: str = "6 hours",
@@ -336,8 +337,7 @@ def ingest_product_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event feed streamed with repeated events dropped (first arrival kept)."""
     d = _dirs(spark, "stream_event_dedup")
-    for q in dedup_events(table_stream(spark, data_dir, EVENT_FEED), d("events"), d("quarantine"), d("ckpt")):
-        run(q)
+    run(dedup_events(table_stream(spark, data_dir, EVENT_FEED), d("events"), d("quarantine"), d("ckpt")))
     return spark.read.parquet(d("events")).select(*EVENT_DEDUP_COLUMNS)
 
 
