@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators.cdc import change_history as _change_history
 from ledgerline.operators.versions import current_state, is_delete
 from ledgerline.plans.common import live
+from ledgerline.plans.sql_fragments import ENVELOPE, LIVE_ORDERS, SHOP_TABLES
 from ledgerline.sources.tables import (
     CHANGE_LOGS,
     EVENT_FEED,
@@ -186,3 +187,14 @@ def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
             rows.append((t, f.name, i, f.dataType.simpleString(), layer))
     return spark.createDataFrame(
         rows, "table_name string, column_name string, ordinal_position int, data_type string, data_layer string")
+
+
+CURRENT_ORDERS_SQL = f"SELECT * EXCLUDE ({ENVELOPE}) FROM {LIVE_ORDERS} x"
+
+CAPTURE_RUN_SUMMARY_SQL = "WITH u AS (" + " UNION ALL ".join(
+    f"SELECT cdc_run_id, cdc_op, cdc_extracted_at, '{t}' AS t FROM {t}" for t in SHOP_TABLES) + """)
+SELECT cdc_run_id, count(DISTINCT t) AS tables_captured, count(*) AS records,
+       count(*) FILTER (WHERE cdc_op = 'IU') AS upserts, count(*) FILTER (WHERE cdc_op = 'SD') AS soft_deletes,
+       min(cdc_extracted_at) AS first_extracted_at, max(cdc_extracted_at) AS last_extracted_at
+FROM u GROUP BY cdc_run_id
+"""

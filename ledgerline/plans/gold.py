@@ -20,6 +20,7 @@ from ledgerline.operators.scd2 import key_as_of, scd2
 from ledgerline.plans.common import live, money_sum, sales_lines
 from ledgerline.plans.landed import silver_reviews
 from ledgerline.plans.silver import (
+    SILVER_CUSTOMERS_SQL,
     silver_customers,
     silver_inventory,
     silver_order_items,
@@ -29,6 +30,7 @@ from ledgerline.plans.silver import (
     silver_shipments,
     silver_variants,
 )
+from ledgerline.plans.sql_fragments import LIVE_ORDER_ITEMS, LIVE_ORDERS, LIVE_SHIPMENTS
 from ledgerline.sources.tables import CHANGE_LOGS, read_table
 
 # Children of one parent are gathered in slices of this many child ids
@@ -284,3 +286,27 @@ def sales_by_top_category(spark: SparkSession, data_dir: str) -> DataFrame:
               .join(tops, F.col("default_category_id") == tops["category_id"], "left"))
     return joined.groupBy("top_category_id").agg(
         F.count_distinct("order_id").alias("order_count"), money_sum("line_total_amount").alias("total_sales"))
+
+
+GOLD_DAILY_SALES_SQL = f"""
+SELECT CAST(o.order_date AT TIME ZONE 'UTC' AS DATE) AS sales_date, count(DISTINCT i.order_id) AS order_count,
+       count(*) AS line_count, sum(i.quantity) AS units, sum(i.line_total_amount) AS gross_sales
+FROM {LIVE_ORDER_ITEMS} i JOIN {LIVE_ORDERS} o ON i.order_id = o.order_id GROUP BY 1
+"""
+
+GOLD_FULFILMENT_SUMMARY_SQL = f"""
+SELECT warehouse_id, count(*) AS shipments, count(delivered_date) AS delivered,
+       avg(CASE WHEN delivered_date >= shipped_date
+                THEN (epoch_us(delivered_date) - epoch_us(shipped_date)) / 3600000000.0 END) AS avg_delivery_hours,
+       count(*) FILTER (WHERE delivered_date < shipped_date) AS negative_durations
+FROM {LIVE_SHIPMENTS} x GROUP BY warehouse_id
+"""
+
+GOLD_CUSTOMER_SUMMARY_SQL = f"""
+WITH c AS ({SILVER_CUSTOMERS_SQL}),
+o AS (SELECT customer_id, count(*) AS n, sum(grand_total_amount) AS s, min(order_date) AS f, max(order_date) AS l
+      FROM {LIVE_ORDERS} x WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT c.customer_id, c.full_name, c.status_code, coalesce(o.n, 0) AS order_count,
+       coalesce(o.s, 0) AS total_spend, o.f AS first_order_at, o.l AS last_order_at
+FROM c LEFT JOIN o ON c.customer_id = o.customer_id
+"""

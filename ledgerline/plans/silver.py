@@ -28,6 +28,7 @@ from ledgerline.operators.quality import (
 )
 from ledgerline.operators.versions import is_delete, live_keys, split_versions
 from ledgerline.plans.common import DEFAULT_DQ_RUN_ID
+from ledgerline.plans.sql_fragments import live_sql
 from ledgerline.session import path_join
 from ledgerline.sources.tables import CHANGE_LOGS, EVENT_FEED, read_table
 
@@ -369,3 +370,15 @@ def dq_rule_metrics(spark: SparkSession, data_dir: str, dq_run_id: str = DEFAULT
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+STANDARDIZED_CUSTOMERS = """(SELECT * REPLACE (trim(first_name) AS first_name, trim(last_name) AS last_name,
+    lower(trim(email)) AS email, regexp_replace(phone_number, '[^0-9]', '', 'g') AS phone_number,
+    upper(trim(status_code)) AS status_code) FROM shop_customer)"""
+
+SILVER_CUSTOMERS_SQL = f"""
+SELECT customer_id, first_name, last_name, concat_ws(' ', first_name, last_name) AS full_name, email,
+       phone_number, status_code, created_at, updated_at
+FROM {live_sql(STANDARDIZED_CUSTOMERS, "customer_id")} x
+WHERE first_name IS NOT NULL AND email IS NOT NULL AND status_code IS NOT NULL
+"""

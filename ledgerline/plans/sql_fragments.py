@@ -38,3 +38,7 @@ LIVE_INVENTORY = live_sql("shop_inventory", "warehouse_id, product_variant_id")
 
 SALES_LINES = f"""(SELECT i.*, o.customer_id, o.order_date
     FROM {LIVE_ORDER_ITEMS} i JOIN {LIVE_ORDERS} o ON i.order_id = o.order_id)"""
+
+SHOP_TABLES = ("shop_category", "shop_customer", "shop_address", "shop_product", "shop_variant", "shop_inventory",
+               "shop_order", "shop_order_item", "shop_payment", "shop_shipment")
+ENVELOPE = "cdc_run_id, cdc_extracted_at, cdc_op, _ingest_ts, bronze_load_date"
