@@ -1,8 +1,8 @@
 """Quality scores by nearest-neighbour voting in a latent-semantic space.
 
 A document's vector holds its character trigrams, weighted by how rare they are
-among the labelled texts and projected on the labelled texts' leading singular
-directions. Every document is compared with every labelled vector by cosine, in
+among the labelled texts, and how often a word repeats the one before. It is
+projected on the labelled texts' leading singular directions. Every document is compared with every labelled vector by cosine, in
 blocks, and the labels of its nearest neighbours vote by similarity.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -27,11 +28,22 @@ BLOCK = 512
 SHARPNESS = 8.0
 
 
-def trigram_counts(text: bytes) -> np.ndarray:
-    """Hashed counts of a text's byte trigrams (letters folded to lower case)."""
-    b = np.frombuffer(b" " + text.lower() + b"  ", np.uint8).astype(np.uint32)
+def text_features(text: bytes) -> np.ndarray:
+    """Hashed counts of a text's byte trigrams, and last the share of words equal to the one before.
+
+    Letters count in lower case.
+    """
+    text = text.lower()
+    b = np.frombuffer(b" " + text + b"  ", np.uint8).astype(np.uint32)
     code = (b[:-2] * 65599 + b[1:-1]) * 65599 + b[2:]
-    return np.bincount((code * np.uint32(2654435761)) >> np.uint32(21), minlength=FEATURES).astype(np.float32)
+    counts = np.bincount((code * np.uint32(2654435761)) >> np.uint32(21), minlength=FEATURES)
+    words = text.split()
+    return np.append(counts, sum(map(eq, words, words[1:])) / max(1, len(words) - 1)).astype(np.float32)
+
+
+def _weighted(features: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    """Unit rows in which the trigrams together weigh as much as a text of one repeated word."""
+    return _unit(np.hstack([_unit(np.sqrt(features[:, :-1]) * rarity), np.sqrt(features[:, -1:])]))
 
 
 @dataclass
@@ -43,16 +55,14 @@ class NeighbourModel:
     vectors: np.ndarray
     labels: np.ndarray
 
-    def project(self, counts: np.ndarray) -> np.ndarray:
-        rows = _unit(np.log1p(counts) * self.rarity) @ self.directions
-        return _unit(rows)
-
-    def score(self, counts: np.ndarray) -> np.ndarray:
-        """Share of label 1 among the nearest neighbours' votes, for each row."""
-        similar = self.project(counts) @ self.vectors.T
+    def score(self, features: np.ndarray) -> np.ndarray:
+        """Share of label 1 among the nearest neighbours' votes, for each row; both labels weigh the same in all."""
+        similar = _unit(_weighted(features, self.rarity) @ self.directions) @ self.vectors.T
         k = min(NEIGHBOURS, similar.shape[1])
         nearest = np.argpartition(-similar, k - 1, axis=1)[:, :k]
         votes = np.exp(SHARPNESS * np.take_along_axis(similar, nearest, axis=1).astype(np.float64))
+        share = min(max(self.labels.mean(), 1e-9), 1 - 1e-9)
+        votes /= np.where(self.labels[nearest] == 1, share, 1 - share)
         return (votes * self.labels[nearest]).sum(axis=1) / votes.sum(axis=1)
 
 
@@ -65,30 +75,30 @@ def train_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
                   label: str = "quality", per_label: int = PER_LABEL) -> NeighbourModel:
     """Learn from at most ``per_label`` texts of each label, those with the smallest hash of text.
 
-    Rows without a key, text or label are not learnt from. Without a labelled
-    text of both labels every score is the share of label 1, or 0.5.
+    Rows without a key, text or label are not learnt from. Where all
+    labels are equal, so are the scores; without any label every score is 0.5.
     """
     wanted = labels.select(F.col(key), F.col(label).cast("int").alias("__label")).dropna().distinct()
     known = docs.select(key, F.col(text).alias("__text")).dropna().join(wanted, key)
     rows = []
     for value in (0, 1):
         picked = known.filter(F.col("__label") == value).orderBy(F.xxhash64("__text", key)).limit(per_label)
-        counts = picked.select(F.col("__text").cast("binary").alias("t")).mapInArrow(_count_batches, "c binary")
-        rows += [(np.frombuffer(r[0], np.float32), value) for r in counts.collect()]
+        sampled = picked.select(F.col("__text").cast("binary").alias("t")).mapInArrow(_features_of, "c binary")
+        rows += [(np.frombuffer(r[0], np.float32), value) for r in sampled.collect()]
     if not rows:
-        return NeighbourModel(np.ones(FEATURES, np.float32), np.eye(FEATURES, 1, dtype=np.float32),
+        return NeighbourModel(np.ones(FEATURES, np.float32), np.eye(FEATURES + 1, 1, dtype=np.float32),
                               np.zeros((2, 1), np.float32), np.array([0.0, 1.0]))
-    counts = np.stack([r for r, _ in rows])
-    rarity = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    weighted = _unit(np.log1p(counts) * rarity)
+    features = np.stack([r for r, _ in rows])
+    rarity = np.log((1 + len(rows)) / (1 + (features[:, :-1] > 0).sum(axis=0))).astype(np.float32) + 1
+    weighted = _weighted(features, rarity)
     _, vectors = np.linalg.eigh(weighted.T.astype(np.float64) @ weighted)
     directions = vectors[:, ::-1][:, :DIRECTIONS].astype(np.float32)
     return NeighbourModel(rarity, directions, _unit(weighted @ directions), np.array([float(v) for _, v in rows]))
 
 
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _features_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.RecordBatch.from_arrays([pa.array([trigram_counts(t.as_py()).tobytes() for t in batch.column(0)], pa.binary())], names=["c"])
+        yield pa.RecordBatch.from_arrays([pa.array([text_features(t.as_py()).tobytes() for t in batch.column(0)], pa.binary())], names=["c"])
 
 
 def score_quality(docs: DataFrame, model: NeighbourModel, text: str = "text") -> DataFrame:
@@ -105,7 +115,7 @@ def score_quality(docs: DataFrame, model: NeighbourModel, text: str = "text") ->
         neighbours = shared()
         for texts in batches:
             blocks = (texts.iloc[at:at + BLOCK] for at in range(0, len(texts), BLOCK))
-            scores = [neighbours.score(np.stack([trigram_counts(t) for t in block])) for block in blocks]
+            scores = [neighbours.score(np.stack([text_features(t) for t in block])) for block in blocks]
             yield pd.Series(np.concatenate(scores) if scores else np.empty(0))
 
     return docs.withColumn("score", score(F.coalesce(F.col(text), F.lit("")).cast("binary")))

@@ -30,8 +30,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of each document in 40 shards of near-equal bytes."""
-    placed = sharding.shard_documents(read_table(spark, data_dir, "documents"), 40)
-    return placed.select("doc_id", "size", F.crc32("text").alias("text_crc32"), F.lit("bytes").alias("law"),
+    docs = read_table(spark, data_dir, "documents").withColumn("text_crc32", F.crc32("text"))  # so the text itself stays where it is
+    placed = sharding.shard_documents(docs, 40)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"),
                          F.col("shard").cast("int").alias("shard"), F.col("slot").cast("long").alias("slot"),
                          F.lit(None).cast("int").alias("grown_shard"))
 
