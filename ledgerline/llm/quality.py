@@ -79,12 +79,13 @@ def train_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     labels are equal, so are the scores; without any label every score is 0.5.
     """
     wanted = labels.select(F.col(key), F.col(label).cast("int").alias("__label")).dropna().distinct()
-    known = docs.select(key, F.col(text).alias("__text")).dropna().join(wanted, key)
-    rows = []
-    for value in (0, 1):
-        picked = known.filter(F.col("__label") == value).orderBy(F.xxhash64("__text", key)).limit(per_label)
-        sampled = picked.select(F.col("__text").cast("binary").alias("t")).mapInArrow(_features_of, "c binary")
-        rows += [(np.frombuffer(r[0], np.float32), value) for r in sampled.collect()]
+    texts = docs.select(key, F.col(text).alias("__text"), F.xxhash64(text, key).alias("__hash")).dropna()
+    known = texts.select(key, "__hash").join(wanted, key).distinct()
+    picked = [known.filter(F.col("__label") == value).orderBy("__hash").limit(per_label) for value in (0, 1)]
+    # at most 2 * per_label rows are broadcast, so only the picked texts move
+    sampled = (texts.join(F.broadcast(picked[0].union(picked[1])), [key, "__hash"]).dropDuplicates(["__hash", "__label"])
+               .select("__label", F.col("__text").cast("binary")).mapInArrow(_features_of, "label int, features binary"))
+    rows = [(np.frombuffer(r["features"], np.float32), r["label"]) for r in sampled.collect()]
     if not rows:
         return NeighbourModel(np.ones(FEATURES, np.float32), np.eye(FEATURES + 1, 1, dtype=np.float32),
                               np.zeros((2, 1), np.float32), np.array([0.0, 1.0]))
@@ -98,7 +99,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
 
 def _features_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.RecordBatch.from_arrays([pa.array([text_features(t.as_py()).tobytes() for t in batch.column(0)], pa.binary())], names=["c"])
+        features = [text_features(t.as_py()).tobytes() for t in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(features, pa.binary())], names=["label", "features"])
 
 
 def score_quality(docs: DataFrame, model: NeighbourModel, text: str = "text") -> DataFrame:
