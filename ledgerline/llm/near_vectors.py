@@ -21,8 +21,8 @@ from ledgerline.llm.links import components, grouped, pair_blocks, runs_of_keys,
 from ledgerline.session import ensure_checkpoint_dir
 
 PARTS = 2
-CODES = 128        # per part: 128 ** 2 = 16,384 directions
-MEAN_FILTERS = 64  # that a vector passes
+CODES = 64         # per part: 64 ** 2 = 4,096 directions
+MEAN_FILTERS = 28  # that a vector passes
 BLOCK_ROWS = 1500
 
 
@@ -73,7 +73,7 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(row) not in filters:
                 filters[len(row)] = CapFilters(len(row))
             found.append(filters[len(row)].decode(row / np.linalg.norm(row)))
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int64()))], names=[*batch.schema.names, "filters"])
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.int32()))], names=[*batch.schema.names, "filters"])
 
 
 def _compare(least: float):
@@ -121,13 +121,15 @@ def link_near_vectors(vectors: DataFrame, least: float = 0.98, key: str = "vec_i
     whole = (F.col(label).isNotNull() & (F.size(value) > 0)
              & F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(value, lambda x: x != 0))
     rows = vectors.select(F.col(key).alias("id"), F.when(whole, F.xxhash64(F.col(label), value)).alias("node"),
-                          F.xxhash64(F.col(label), F.size(value)).alias("kind"), value.alias("vector"))
+                          F.xxhash64(F.col(label), F.size(value)).alias("kind"), F.col(vector).alias("vector"))
+    kept = vectors.schema[vector].dataType.simpleString()
     nodes = rows.filter("node is not null").groupBy("node").agg(
         F.first("kind").alias("kind"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
     coded = nodes.select("node", "kind", "copies", "vector").mapInArrow(
-        _decode, "node long, kind long, copies long, vector array<double>, filters array<long>").checkpoint()
-    capped = coded.withColumn("filter", F.explode("filters"))
-    dealt = pair_blocks(capped, ["kind", "filter"], "node", BLOCK_ROWS)
+        _decode, f"node long, kind long, copies long, vector {kept}, filters array<int>").checkpoint()
+    capped = coded.select("node", "kind", F.explode("filters").alias("filter"))
+    # vectors join late, so that they move once
+    dealt = pair_blocks(capped, ["kind", "filter"], "node", BLOCK_ROWS).join(coded.drop("kind"), "node")
     order = ["kind", "filter", "block_a", "block_b"]
     found = (grouped(dealt, order).select(*order, "block", "node", "copies", "vector", "filters")
              .mapInArrow(_compare(least), "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n")).checkpoint())
