@@ -26,6 +26,7 @@ ANCHOR_BYTES = 48
 _BYTE = np.random.default_rng(20240104).integers(1, 1 << 63, 256, dtype=np.uint64)
 _STEP = 0xD6E8FEB86659FD93
 _BACK = pow(_STEP, -1, 1 << 64)
+_powers = np.ones((2, 1), np.uint64)  # of _STEP and _BACK, as many as the longest text so far needs
 
 
 def byte_run_hashes(text: bytes, length: int) -> np.ndarray:
@@ -33,9 +34,12 @@ def byte_run_hashes(text: bytes, length: int) -> np.ndarray:
     n = len(text) - length + 1
     if n <= 0:
         return np.empty(0, np.uint64)
-    power = np.cumprod(np.full(len(text), _STEP, np.uint64))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE[np.frombuffer(text, np.uint8)] * power)))
-    return mixed((sums[length:] - sums[:-length]) * np.cumprod(np.full(n, _BACK, np.uint64)))
+    global _powers
+    if _powers.shape[1] < len(text):
+        _powers = np.cumprod(np.repeat(np.array([[_STEP], [_BACK]], np.uint64), 2 * len(text), axis=1), axis=1)
+    sums = np.zeros(len(text) + 1, np.uint64)
+    np.cumsum(_BYTE[np.frombuffer(text, np.uint8)] * _powers[0, :len(text)], out=sums[1:])
+    return mixed((sums[length:] - sums[:-length]) * _powers[1, :n])
 
 
 def byte_units(window: int) -> Units:
@@ -132,23 +136,31 @@ CODED = "anchor long, block_a int, block_b int, run long, place int, shared int,
 def repeated_windows(suffixes: list[bytes], shared: list[int], before: list[bytes], window: int) -> list[np.ndarray]:
     """For each passage, which of its windows another passage has at the same anchor.
 
-    ``suffixes`` are sorted and ``shared`` is the common prefix with the one above. A pair
-    has in common the bytes around the anchor as far as both sides agree.
+    ``suffixes`` are sorted and ``shared`` is the common prefix with the one above. A
+    window has some bytes left of the anchor and the others right of it. For a
+    number of bytes on the left, the passages that agree on the right are
+    neighbours in the sorted order, and those that agree on the left are neighbours
+    once the bytes before the anchor are sorted backwards. Both divisions change
+    only at lengths where neighbours part, so only those are looked at.
     """
-    turned = [b[::-1] for b in before]
     found = [np.zeros(len(b) + len(s) - window + 1, bool) for b, s in zip(before, suffixes, strict=True)]
-    longest = max(map(len, before))
-    for i in range(len(suffixes)):
-        right = len(suffixes[i])
-        for j in range(i + 1, len(suffixes)):
-            right = min(right, shared[j])
-            if right + longest < window:
-                break
-            left = common_prefix(turned[i], turned[j])
-            if left + right >= window:
-                for k in (i, j):
-                    start = len(before[k]) - left
-                    found[k][start:start + left + right - window + 1] = True
+    turned = [b[::-1] for b in before]
+    order = sorted(range(len(turned)), key=turned.__getitem__)
+    right = np.array([0, *shared[1:]])
+    left = np.array([0, *[common_prefix(turned[a], turned[b]) for a, b in zip(order, order[1:])]])
+    low, high = max(0, window - int(right.max())), min(window, int(left.max()))
+    if low > high:
+        return found
+    cuts = np.unique(np.concatenate(([low], left + 1, window - right)))
+    cuts = cuts[(cuts >= low) & (cuts <= high)]
+    twice = np.zeros((len(before), high - low + 1), bool)
+    group = np.empty(len(before), np.int64)
+    for start, end in zip(cuts.tolist(), [*cuts[1:].tolist(), high + 1]):
+        group[order] = np.cumsum(left < start)
+        _, member, count = np.unique(group + (len(before) + 1) * np.cumsum(right < window - start), return_inverse=True, return_counts=True)
+        twice[count[member] > 1, start - low:end - low] = True
+    for i in np.flatnonzero(twice.any(axis=1)):
+        found[i][len(before[i]) - low - np.flatnonzero(twice[i])] = True
     return found
 
 

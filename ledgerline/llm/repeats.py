@@ -67,7 +67,7 @@ def _sign(units: Units):
             found = []
             for text in batch.column(2):
                 grams, places = units.anchors(text.as_py())
-                hashes, counts = np.unique(grams[np.unique(places)], return_counts=True)
+                hashes, counts = np.unique(grams[places[np.diff(places, prepend=-1) > 0]], return_counts=True)
                 found.append(np.repeat(hashes, np.minimum(counts, 2)).view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))],
                                              names=["id", "text_hash", "anchors"])
