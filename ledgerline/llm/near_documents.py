@@ -24,7 +24,7 @@ from ledgerline.session import ensure_checkpoint_dir
 PLACES = 80      # at similarity 0.85 a pair differs in more than DISTANCE places once in about 130,000
 DISTANCE = 27
 CHUNKS = 14
-BLOCK_ROWS = 1500
+BLOCK_ROWS = 500
 COLUMNS = 4096
 NO_ID = (1 << 63) - 1
 _RANDOM = np.random.default_rng(20240102).integers(1, 1 << 32, (2, PLACES), dtype=np.uint32) | np.uint32(1)
