@@ -83,7 +83,7 @@ def components(edges: DataFrame) -> DataFrame:
         small = small.filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(least.select("a", "m"))
         edges = small.filter("a <> b").distinct().checkpoint()
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == before:
+        if not now[0] or now == before:
             break
         before = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())
