@@ -18,10 +18,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-copies; rows repeated with one id stay once."""
-    groups = near_documents.group_near_documents(docs)
-    kept = groups.filter("kept").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """One document of each group of near-copies; rows with equal id and text stay once."""
+    kept = near_documents.group_near_documents(docs).filter("kept").select(F.col("doc_id").alias("kept_id"), "text_hash")
+    same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["text_hash"])
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -110,7 +110,7 @@ def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def group_near_documents(docs: DataFrame, percent: int = 85, shingle_words: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per row of ``docs``: its key, ``n_shingles``, ``component_id`` and ``kept``.
+    """One row per row of ``docs``: its key, ``n_shingles``, ``component_id``, ``kept`` and ``text_hash`` (``xxhash64``).
 
     Texts are linked when their sets of distinct word shingles (A to Z taken as a
     to z) share at least ``percent`` in a hundred of their union. ``percent`` must be
@@ -137,8 +137,8 @@ def group_near_documents(docs: DataFrame, percent: int = 85, shingle_words: int
     dealt = grouped(pair_blocks(texts, ["root"], "node", BLOCK_ROWS), ["root", "block_a", "block_b"])
     links = dealt.select("root", "block_a", "block_b", "block", "node", "text").mapInArrow(_confirm(shingle_words, percent), "a long, b long")
     groups = components(links)
-    named = signed.select("id", "n_shingles", "node").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    named = signed.select("id", "text_hash", "n_shingles", "node").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = named.filter("root is not null").groupBy("root").agg(F.min("id").alias("least"))
     out = named.join(least, "root", "left").withColumn("least", F.coalesce("least", "id"))
     return out.select(F.nullif("id", F.lit(NO_ID)).alias(key), "n_shingles", F.nullif("least", F.lit(NO_ID)).alias("component_id"),
-                      (F.col("id") == F.col("least")).alias("kept"))
+                      (F.col("id") == F.col("least")).alias("kept"), "text_hash")

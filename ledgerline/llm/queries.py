@@ -65,7 +65,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose 3-word shingles agree to 85 percent or more."""
-    return near_documents.group_near_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+    return near_documents.group_near_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"])).drop("text_hash")
 
 
 def near_vector_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,7 +102,7 @@ def test_near_documents_match_all_pairs(docs):
     for (key, _), g in zip(table, group):
         least[g] = min(least.get(g, 1 << 63), key if key is not None else 1 << 63)
     want = [(key, len(s), least[g], key == least[g]) for (key, _), s, g in zip(table, sets, group)]
-    assert rows_of(group_near_documents(docs)) == sorted(want, key=str)
+    assert rows_of(group_near_documents(docs).drop("text_hash")) == sorted(want, key=str)
 
 
 def test_near_vectors(spark):
