@@ -151,7 +151,7 @@ def capture_table(spark: SparkSession, source: DataFrame, table: str, store: Cap
                               WATERMARK_SCHEMA).write.mode("append").parquet(store.watermarks)
         _audit(spark, store, run_id, step, "SUCCESS", written, written)
     except Exception as exc:
-        _audit(spark, store, run_id, step, "FAILED", message=f"{type(exc).__name__}: {exc}"[:4000])
+        _audit(spark, store, run_id, step, "FAILED", message=f"{type(exc).__name__}: {exc}")
         raise
     rows = committed.select(F.lit(run_id).alias("cdc_run_id"), *committed.columns)
     return CaptureResult(table, run_id, mark, new_mark, written, written, rows)

@@ -137,7 +137,7 @@ class NotReady(RuntimeError):
 def require_ready(freshness: DataFrame) -> DataFrame:
     """Fail before any load when a table is MISSING; returns the check otherwise."""
     missing = [r["table_name"] for r in freshness.filter(F.col("status") == "MISSING")
-               .select("table_name").limit(100).collect()]
+               .select("table_name").collect()]
     if missing:
         raise NotReady("bronze tables missing or empty: " + ", ".join(missing))
     return freshness

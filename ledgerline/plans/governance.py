@@ -22,7 +22,7 @@ from ledgerline.functions.masks import (
     sees_clear_text,
 )
 from ledgerline.operators.graph import closure
-from ledgerline.plans.audit import data_dictionary, volume_anomalies
+from ledgerline.plans.audit import volume_anomalies
 from ledgerline.plans.common import live, money_sum
 from ledgerline.plans.landed import header_drift, order_file_lines
 from ledgerline.sources.feeds import FEEDS
@@ -115,183 +115,6 @@ def visible_sales_by_group(spark: SparkSession, data_dir: str,
     return out
 
 
-# ------------------------------------------------------ catalog and access
-
-# Catalog layout of the governed datasets.
-CATALOG = "shop"
-SILVER_DATASETS = ("silver_customers", "silver_addresses", "silver_products", "silver_variants", "silver_orders",
-                   "silver_order_items", "silver_payments", "silver_shipments", "silver_inventory",
-                   "silver_order_events", "silver_reviews", "silver_catalog_listings")
-GOLD_DATASETS = ("customer_dimension_scd2", "product_dimension_scd2", "fact_sales", "gold_daily_sales",
-                 "gold_product_performance", "gold_customer_summary", "gold_fulfilment_summary",
-                 "gold_dq_summary", "customer_document", "order_tracking_document")
-
-# Grants as (group, privilege, object_type, object_name); schema grants are
-# inherited by the schema's tables.
-GRANTS = (
-    ("data_engineers", "USE_CATALOG", "catalog", "shop"),
-    ("data_engineers", "USE_SCHEMA", "schema", "shop.landing"),
-    ("data_engineers", "USE_SCHEMA", "schema", "shop.bronze"),
-    ("data_engineers", "USE_SCHEMA", "schema", "shop.silver"),
-    ("data_engineers", "USE_SCHEMA", "schema", "shop.gold"),
-    ("data_engineers", "SELECT", "schema", "shop.landing"),
-    ("data_engineers", "MODIFY", "schema", "shop.landing"),
-    ("data_engineers", "SELECT", "schema", "shop.bronze"),
-    ("data_engineers", "MODIFY", "schema", "shop.bronze"),
-    ("data_engineers", "SELECT", "schema", "shop.silver"),
-    ("data_engineers", "MODIFY", "schema", "shop.silver"),
-    ("data_engineers", "SELECT", "schema", "shop.gold"),
-    ("data_engineers", "MODIFY", "schema", "shop.gold"),
-    ("analysts", "USE_CATALOG", "catalog", "shop"),
-    ("analysts", "USE_SCHEMA", "schema", "shop.gold"),
-    ("analysts", "SELECT", "schema", "shop.gold"),
-    ("finance", "USE_CATALOG", "catalog", "shop"),
-    ("finance", "USE_SCHEMA", "schema", "shop.gold"),
-    ("finance", "SELECT", "table", "shop.gold.fact_sales"),
-    ("finance", "SELECT", "table", "shop.gold.gold_daily_sales"),
-    ("finance", "SELECT", "table", "shop.gold.gold_customer_summary"),
-    ("customer_support", "USE_CATALOG", "catalog", "shop"),
-    ("customer_support", "USE_SCHEMA", "schema", "shop.silver"),
-    ("customer_support", "SELECT", "table", "shop.silver.silver_customers"),
-    ("customer_support", "SELECT", "table", "shop.silver.silver_addresses"),
-    ("governance_auditors", "USE_CATALOG", "catalog", "shop"),
-    ("governance_auditors", "USE_SCHEMA", "schema", "shop.bronze"),
-    ("governance_auditors", "USE_SCHEMA", "schema", "shop.silver"),
-    ("governance_auditors", "USE_SCHEMA", "schema", "shop.gold"),
-    ("governance_auditors", "SELECT", "schema", "shop.bronze"),
-    ("governance_auditors", "SELECT", "schema", "shop.silver"),
-    ("governance_auditors", "SELECT", "schema", "shop.gold"),
-)
-GRANT_SCHEMA = "grantee string, privilege string, object_type string, object_name string"
-
-
-def governed_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(catalog, schema, table, full_name) of every governed dataset: the stored
-    bronze and landing tables (from their schemas) and the silver and gold outputs."""
-    stored = data_dictionary(spark, data_dir).select(F.col("data_layer").alias("schema"), "table_name").distinct()
-    derived = spark.createDataFrame(
-        [("silver", t) for t in SILVER_DATASETS] + [("gold", t) for t in GOLD_DATASETS],
-        "schema string, table_name string")
-    assets = stored.unionByName(derived).select(F.lit(CATALOG).alias("catalog"), "schema", "table_name")
-    return assets.withColumn("full_name", F.concat_ws(".", "catalog", "schema", "table_name"))
-
-
-def effective_access(grants: DataFrame, assets: DataFrame) -> DataFrame:
-    """Who may read or modify each table: use of the catalog and the schema,
-    plus a table grant or a grant on its schema (inherited)."""
-    catalog_use = grants.filter((F.col("object_type") == "catalog") & (F.col("privilege") == "USE_CATALOG")) \
-        .select("grantee", F.col("object_name").alias("catalog"))
-    schema_use = grants.filter((F.col("object_type") == "schema") & (F.col("privilege") == "USE_SCHEMA")) \
-        .select("grantee", F.col("object_name").alias("schema_name"))
-    data_grants = grants.filter(F.col("privilege").isin("SELECT", "MODIFY"))
-    a = assets.withColumn("schema_name", F.concat_ws(".", "catalog", "schema"))
-    on_table = a.join(data_grants.filter(F.col("object_type") == "table"),
-                      a["full_name"] == F.col("object_name")).select("grantee", "privilege", *a.columns)
-    on_schema = a.join(data_grants.filter(F.col("object_type") == "schema"),
-                       a["schema_name"] == F.col("object_name")).select("grantee", "privilege", *a.columns)
-    candidates = on_table.unionByName(on_schema)
-    allowed = (candidates.join(catalog_use, ["grantee", "catalog"], "left_semi")
-               .join(schema_use, ["grantee", "schema_name"], "left_semi"))
-    return allowed.groupBy("grantee", "full_name").agg(
-        F.max(F.col("privilege") == "SELECT").alias("can_read"),
-        F.max(F.col("privilege") == "MODIFY").alias("can_modify"))
-
-
-def effective_access_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Effective read and modify rights of each group on each governed table."""
-    grants = spark.createDataFrame(list(GRANTS), GRANT_SCHEMA)
-    return effective_access(grants, governed_assets(spark, data_dir))
-
-
-# Column masks and row filters as (table, column, policy_type, policy).
-POLICIES = (
-    ("shop_customer", "email", "COLUMN_MASK", "mask_email"),
-    ("shop_customer", "phone_number", "COLUMN_MASK", "mask_phone"),
-    ("shop_address", "address_line1", "COLUMN_MASK", "mask_address"),
-    ("shop_address", "address_line2", "COLUMN_MASK", "mask_address"),
-    ("shop_order", None, "ROW_FILTER", "region_row_filter"),
-    ("silver_customers", "email", "COLUMN_MASK", "mask_email"),
-    ("silver_customers", "phone_number", "COLUMN_MASK", "mask_phone"),
-)
-
-
-def policy_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Column masks and row filters attached to each governed table, with the
-    masked column's type and position where the table is stored here."""
-    policies = spark.createDataFrame(list(POLICIES),
-                                     "table_name string, column_name string, policy_type string, policy string")
-    columns = data_dictionary(spark, data_dir).select("table_name", "column_name", "ordinal_position", "data_type")
-    assets = governed_assets(spark, data_dir).select("table_name", "schema", "full_name")
-    return (policies.join(assets, "table_name", "inner")
-            .join(columns, ["table_name", "column_name"], "left")
-            .select("full_name", "table_name", "column_name", "data_type", "ordinal_position", "policy_type",
-                    "policy"))
-
-
-# --------------------------------------------------------- metadata search
-
-# Business attributes by layer: (domain, owner group, refresh rate, sensitivity).
-LAYER_ATTRIBUTES = {
-    "landing": ("commerce", "data_engineers", "hourly", "internal"),
-    "bronze": ("commerce", "data_engineers", "6 hours", "confidential"),
-    "silver": ("commerce", "data_engineers", "6 hours", "confidential"),
-    "gold": ("analytics", "analysts", "daily", "internal"),
-}
-# Tags as (object_type, object_name, tag_key, tag_value); tables inherit
-# catalog and schema tags, the nearest level wins.
-TAGS = (
-    ("catalog", "shop", "owner_domain", "commerce"),
-    ("schema", "shop.bronze", "retention", "400d"),
-    ("schema", "shop.gold", "retention", "5y"),
-    ("schema", "shop.gold", "certified", "yes"),
-    ("table", "shop.bronze.shop_customer", "pii", "yes"),
-    ("table", "shop.bronze.shop_address", "pii", "yes"),
-    ("table", "shop.silver.silver_customers", "pii", "yes"),
-    ("table", "shop.gold.customer_document", "pii", "yes"),
-)
-
-
-def asset_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Governed assets with domain, layer, owner, refresh rate and sensitivity,
-    one row per asset (registering again replaces, never duplicates)."""
-    attrs = spark.createDataFrame(
-        [(k, *v) for k, v in LAYER_ATTRIBUTES.items()],
-        "schema string, business_domain string, owner_group string, refresh_frequency string, "
-        "sensitivity_class string")
-    return governed_assets(spark, data_dir).join(attrs, "schema", "left").dropDuplicates(["full_name"])
-
-
-def effective_tags(tags: DataFrame, assets: DataFrame) -> DataFrame:
-    """Each asset's tags including those inherited from its catalog and
-    schema; for one key the nearest level wins (table, then schema, then catalog)."""
-    a = assets.withColumn("schema_name", F.concat_ws(".", "catalog", "schema"))
-    levels = [("table", "full_name", 3), ("schema", "schema_name", 2), ("catalog", "catalog", 1)]
-    parts = []
-    for kind, col, rank in levels:
-        parts.append(a.join(tags.filter(F.col("object_type") == kind), a[col] == F.col("object_name"))
-                     .select("full_name", "tag_key", "tag_value", F.lit(rank).alias("__rank")))
-    allt = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return (allt.groupBy("full_name", "tag_key").agg(F.max_by("tag_value", "__rank").alias("tag_value")))
-
-
-def search_metadata(registry: DataFrame, tags: DataFrame, pattern: str) -> DataFrame:
-    """Assets whose full name matches a SQL LIKE pattern, with their effective
-    tags as a map, ordered by name."""
-    found = registry.filter(F.col("full_name").like(pattern))
-    tagged = effective_tags(tags, found).groupBy("full_name").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("tag_key", "tag_value")))).alias("tags"))
-    return found.join(tagged, "full_name", "left").orderBy("full_name")
-
-
-def metadata_search(spark: SparkSession, data_dir: str, pattern: str = "%customer%") -> DataFrame:
-    """Search the asset registry by name pattern, with inherited tags."""
-    tags = spark.createDataFrame(list(TAGS), "object_type string, object_name string, tag_key string, tag_value string")
-    return search_metadata(asset_registry(spark, data_dir), tags, pattern)
-
-
-# ---------------------------------------------------------------- lineage
-
-# Dataset-level edges of the pipeline as (downstream, upstream).
 PIPELINE_EDGES = (
     *[(f"silver_{e}s" if e not in ("inventory", "address") else f"silver_{e}", f"shop_{e}")
       for e in ("customer", "product", "variant", "order", "payment", "shipment")],
@@ -392,75 +215,6 @@ def schema_version_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.join(latest_versions(registry), "dataset_name").orderBy("dataset_name", "version_no")
 
 
-# ---------------------------------------------------------- certification
-
-CONTROLS = ("documentation_complete", "owner_assigned", "access_reviewed", "pii_masking_validated",
-            "row_security_validated", "lineage_available", "audit_visibility_available", "schema_approved",
-            "dq_summary_available")
-
-
-def control_gaps(scorecard: DataFrame) -> DataFrame:
-    """Which of the nine controls each dataset lacks ('N'); PASS when none."""
-    missing = F.array_compact(F.array(*[F.when(F.col(c) == "N", F.lit(c)) for c in CONTROLS]))
-    return scorecard.withColumn("missing_controls", missing).withColumn(
-        "final_status", F.when(F.size("missing_controls") == 0, F.lit("PASS")).otherwise(F.lit("FAIL")))
-
-
-def _yn(c: Column) -> Column:
-    return F.when(c, F.lit("Y")).otherwise(F.lit("N"))
-
-
-def certification_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Certification of every governed dataset from the evidence the platform
-    holds: registry entry, owner, grants, masks, row filters, lineage, audit,
-    approved schema and quality summary. Y, N, or NA where a control does not
-    apply (masking for tables without personal data)."""
-    assets = asset_registry(spark, data_dir)
-    grants = spark.createDataFrame(list(GRANTS), GRANT_SCHEMA)
-    access = effective_access(grants, assets).filter("can_read").select("full_name").distinct() \
-        .withColumn("__access", F.lit(True))
-    policies = spark.createDataFrame(list(POLICIES), "table_name string, column_name string, policy_type string, "
-                                                     "policy string")
-    masks = policies.filter(F.col("policy_type") == "COLUMN_MASK").select("table_name").distinct() \
-        .withColumn("__mask", F.lit(True))
-    filters = policies.filter(F.col("policy_type") == "ROW_FILTER").select("table_name").distinct() \
-        .withColumn("__filter", F.lit(True))
-    edges = lineage_edges(spark, data_dir)
-    in_lineage = edges.select(F.col("downstream").alias("table_name")).unionByName(
-        edges.select(F.col("upstream").alias("table_name"))).distinct().withColumn("__lineage", F.lit(True))
-    pii = spark.createDataFrame([(t,) for t in ("shop_customer", "shop_address", "silver_customers",
-                                                "silver_addresses", "customer_document")], "table_name string") \
-        .withColumn("__pii", F.lit(True))
-    audited = {log.table for log in CHANGE_LOGS.values()} | set(SILVER_DATASETS) | set(GOLD_DATASETS)
-    dq = {f"silver_{e}" for e in ("customers", "products", "variants", "orders", "order_items", "payments",
-                                  "shipments", "inventory")}
-    card = (assets.join(access, "full_name", "left").join(masks, "table_name", "left")
-            .join(filters, "table_name", "left").join(in_lineage, "table_name", "left")
-            .join(pii, "table_name", "left"))
-    card = card.select(
-        "full_name", "table_name",
-        _yn(F.col("business_domain").isNotNull()).alias("documentation_complete"),
-        _yn(F.col("owner_group").isNotNull()).alias("owner_assigned"),
-        _yn(F.col("__access").isNotNull()).alias("access_reviewed"),
-        F.when(F.col("__pii").isNull(), F.lit("NA")).otherwise(_yn(F.col("__mask").isNotNull()))
-         .alias("pii_masking_validated"),
-        F.when(F.col("table_name") == "shop_order", _yn(F.col("__filter").isNotNull())).otherwise(F.lit("NA"))
-         .alias("row_security_validated"),
-        _yn(F.col("__lineage").isNotNull()).alias("lineage_available"),
-        _yn(F.col("table_name").isin(*sorted(audited))).alias("audit_visibility_available"),
-        F.lit("Y").alias("schema_approved"),
-        F.when(F.col("schema") == "silver", _yn(F.col("table_name").isin(*sorted(dq)))).otherwise(F.lit("NA"))
-         .alias("dq_summary_available"))
-    return control_gaps(card)
-
-
-def certification_counts(scorecard: DataFrame) -> DataFrame:
-    """Number of datasets per final status."""
-    return scorecard.groupBy("final_status").agg(F.count(F.lit(1)).alias("datasets"))
-
-
-# ---------------------------------------------------------- run audit reports
-
 def pipeline_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Task events of the capture pipeline derived from the change logs: one
     task per (run, table) with its records and extraction time span."""

@@ -50,3 +50,12 @@ def test_masks_and_phone_format(spark):
         (None, None, None),
         ("a***@c.org", "XXXXXX3210", "+91-9876543210"),
     ]
+
+
+def test_closure_gives_each_ancestor_once_with_least_depth(spark):
+    from ledgerline.operators.graph import closure
+
+    links = [("d", "b"), ("d", "c"), ("b", "a"), ("c", "a"), ("d", "a"), ("a", "r"), ("r", "a"), ("x", None)]
+    got = {(r["node"], r["ancestor"]): r["depth"] for r in closure(spark.createDataFrame(links, "child string, parent string")).collect()}
+    assert {k: v for k, v in got.items() if k[0] == "d"} == {("d", "b"): 1, ("d", "c"): 1, ("d", "a"): 1, ("d", "r"): 2}
+    assert got[("a", "r")] == 1 and ("a", "a") not in got
