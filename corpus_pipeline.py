@@ -11,14 +11,24 @@ from ledgerline.session import new_work_dir
 from ledgerline.sources.tables import read_table
 
 
+BATCH_ROWS = 1000  # that a Python worker holds at once; some texts are very long
+
+
+def bounded_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches from now on, so that workers stay small."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
+    bounded_batches(spark)
     model = quality.train_quality(docs.filter(~is_held_out()), read_table(spark, data_dir, "labels"))
     return quality.score_quality(docs, model).filter(F.col("score") >= LEAST_QUALITY).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-copies; rows with equal id and text stay once."""
+    bounded_batches(spark)
     kept = near_documents.group_near_documents(docs).filter("kept").select(F.col("doc_id").alias("kept_id"), "text_hash")
     same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["text_hash"])
     return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
@@ -26,6 +36,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the benchmark's passages."""
+    bounded_batches(spark)
     clean = decontamination.remove_benchmark_passages(docs, read_table(spark, data_dir, "benchmark"))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
