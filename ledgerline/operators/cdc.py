@@ -27,6 +27,7 @@ from pyspark.sql.utils import AnalysisException
 
 from ledgerline.operators.versions import VERSION_ORDER, is_delete, latest_per_key
 from ledgerline.session import path_join
+from ledgerline.sources.tables import source_columns
 
 DEFAULT_MARK = _dt.datetime(1900, 1, 1)
 
@@ -77,17 +78,20 @@ class CaptureStore:
         return path_join(self.root, "audit")
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored table, empty if nothing is stored there; any other fault is raised."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
 def register_watermarks(spark: SparkSession, store: CaptureStore, tables: Sequence[str],
                         initial: _dt.datetime = DEFAULT_MARK, now: _dt.datetime | None = None) -> None:
     """Give tables without a mark a starting mark; existing marks are kept."""
-    existing = _read_or_empty(spark, store.watermarks, WATERMARK_SCHEMA).select("source_table").distinct()
+    existing = read_or_empty(spark, store.watermarks, WATERMARK_SCHEMA).select("source_table").distinct()
     new = spark.createDataFrame([(t,) for t in tables], "source_table string")
     missing = new.join(existing, "source_table", "left_anti").select(
         "source_table", F.lit(None).cast("string").alias("cdc_run_id"),
@@ -99,7 +103,7 @@ def register_watermarks(spark: SparkSession, store: CaptureStore, tables: Sequen
 def watermark_before(spark: SparkSession, store: CaptureStore, table: str, run_id: str) -> _dt.datetime:
     """The mark a run starts from: the latest mark recorded before ``run_id``
     (registrations count as earliest); 1900-01-01 when there is none."""
-    marks = _read_or_empty(spark, store.watermarks, WATERMARK_SCHEMA).filter(
+    marks = read_or_empty(spark, store.watermarks, WATERMARK_SCHEMA).filter(
         (F.col("source_table") == table)
         & (F.col("cdc_run_id").isNull() | (F.col("cdc_run_id") < F.lit(run_id))))
     row = marks.agg(F.max(F.struct("cdc_run_id", "recorded_at", "last_watermark_ts")).alias("m")).first()
@@ -168,10 +172,10 @@ def capture_tables(spark: SparkSession, sources: dict[str, DataFrame], store: Ca
 
 def run_audit(spark: SparkSession, store: CaptureStore, run_id: str) -> DataFrame:
     """Latest audit state per table of one run, with the mark it recorded."""
-    audit = _read_or_empty(spark, store.audit, AUDIT_SCHEMA).filter(F.col("cdc_run_id") == run_id)
+    audit = read_or_empty(spark, store.audit, AUDIT_SCHEMA).filter(F.col("cdc_run_id") == run_id)
     latest = audit.groupBy("cdc_run_id", "pipeline_step").agg(
         F.max(F.struct("event_ts", "status", "records_read", "records_written")).alias("e"))
-    marks = (_read_or_empty(spark, store.watermarks, WATERMARK_SCHEMA)
+    marks = (read_or_empty(spark, store.watermarks, WATERMARK_SCHEMA)
              .filter(F.col("cdc_run_id") == run_id)
              .groupBy("source_table").agg(F.max(F.struct("recorded_at", "last_watermark_ts")).alias("w")))
     out = latest.select(
@@ -196,20 +200,17 @@ def change_history(log: DataFrame, run_id: str | None, key: str) -> DataFrame:
                         F.col("cdc_extracted_at").asc_nulls_first())
 
 
-MERGE_ORDER = ("updated_at", "_ingest_ts", "cdc_extracted_at")
-
-
 class DuplicateKeyBatch(ValueError):
     """A change batch holds two different rows for one key after reduction."""
 
 
-def reduce_batch(batch: DataFrame, keys: Sequence[str], order: Sequence[str] = MERGE_ORDER) -> DataFrame:
+def reduce_batch(batch: DataFrame, keys: Sequence[str], order: Sequence[str] = VERSION_ORDER) -> DataFrame:
     """Latest version per key of a change batch; raises ``DuplicateKeyBatch``
-    when two different rows tie for a key's latest version."""
+    when two different source rows tie for a key's latest version."""
     latest = latest_per_key(batch, keys, order)
     ordered = F.struct(*[F.col(c) for c in order])
     tops = latest.select(*keys, ordered.alias("__top"))
-    cand = batch.select(*keys, ordered.alias("__ord"), F.struct(*batch.columns).alias("__row")).alias("b")
+    cand = batch.select(*keys, ordered.alias("__ord"), F.struct(*source_columns(batch)).alias("__row")).alias("b")
     ties = (cand.join(tops.alias("t"), [F.col(f"b.{k}") == F.col(f"t.{k}") for k in keys])
             .filter(F.col("b.__ord").eqNullSafe(F.col("t.__top")))
             .groupBy(*[F.col(f"b.{k}") for k in keys])
@@ -221,7 +222,7 @@ def reduce_batch(batch: DataFrame, keys: Sequence[str], order: Sequence[str] = M
 
 
 def merge_changes(state: DataFrame, batch: DataFrame, keys: Sequence[str],
-                  order: Sequence[str] = MERGE_ORDER) -> DataFrame:
+                  order: Sequence[str] = VERSION_ORDER) -> DataFrame:
     """Merge reduced changes into stored state (one row per key, tombstones kept).
 
     A key in both takes the batch version when it ranks at least as high as

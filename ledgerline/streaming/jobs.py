@@ -7,12 +7,12 @@ restart resumes from the committed offsets and state. ``trigger`` is
 interval such as ``"10 seconds"``.
 
 Order files need their header, which lives in line 1, to bind fields by
-name. Each micro-batch holds whole files (a file is committed to the
-landing table, or read from a folder, as a unit), so the binding runs inside
-``foreachBatch`` and writes one folder per batch id: a replayed batch
-replaces its own folder, so every file's rows land exactly once. Running
-counts read that bronze folder as a second stream and keep their counting
-state in the checkpoint's state store.
+name. A file's lines may be spread over several micro-batches in any order, so
+headers are kept between batches, and lines wait until theirs has arrived. The
+binding runs inside ``foreachBatch`` and writes one folder per batch id: a
+replayed batch replaces its own folder, so every line lands exactly once.
+Running counts read that bronze folder as a second stream and keep their
+counting state in the checkpoint's state store.
 """
 
 from __future__ import annotations
@@ -24,25 +24,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from ledgerline.functions.text import upper_code
 from ledgerline.plans.landed import ORDER_BRONZE_COLUMNS, ORDER_FILE_SUFFIX, ORDER_FILES_PREFIX, parse_order_files
 from ledgerline.session import path_join
 from ledgerline.sources.feeds import parse_feed
-from ledgerline.sources.landing import ORDER_TS_FORMAT, bind_by_header, landing_files
+from ledgerline.sources.landing import ORDER_FILE_COLUMNS, ORDER_TS_FORMAT, bind_by_header, landing_files
 from ledgerline.sources.tables import EVENT_FEED, LANDING_LINES, table_path
 
 AVAILABLE_NOW = "available_now"
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A stored table read as a stream of its files (new files are picked up)."""
-    schema = spark.read.parquet(table_path(data_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A stored table, one file or a folder of them, read as a stream (new files are picked up)."""
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    # a plain path must be a folder; a pattern may also match a single file
+    return reader.parquet(path.removesuffix("parquet") + "{parquet}")
 
 
 def _start(writer, trigger: str) -> StreamingQuery:
@@ -68,11 +68,24 @@ def _batch_folder(root: str, batch_id: int) -> str:
 
 # ------------------------------------------------------------- order files
 
-def _present_columns(lines: DataFrame) -> set[str]:
-    """Header names found in a micro-batch (bounded by the layouts in use)."""
-    names = (lines.filter(F.col("line_no") == 1).select(F.explode(F.split("line", "\t")).alias("n"))
-             .distinct().limit(10000).collect())
-    return {r["n"] for r in names}
+def _bindable_lines(batch: DataFrame, batch_id: int, state_dir: str) -> DataFrame:
+    """Order file lines to bind in this batch: its own and those that waited for
+    their header, with the headers of all files seen so far (one line per file).
+
+    Lines whose header is still missing are stored for the next batch. Each batch
+    writes only its own folders and reads earlier ones, so it can be replayed.
+    """
+    spark = batch.sparkSession
+    files = landing_files(batch, ORDER_FILES_PREFIX, ORDER_FILE_SUFFIX)
+    headers, waiting = path_join(state_dir, "headers"), path_join(state_dir, "waiting")
+    files.filter("line_no = 1").write.mode("overwrite").parquet(_batch_folder(headers, batch_id))
+    known = spark.read.parquet(headers).filter(F.col("batch_id") <= batch_id).select(*files.columns)
+    body = files.filter("line_no > 1")
+    if batch_id > 0:
+        body = body.unionByName(spark.read.parquet(_batch_folder(waiting, batch_id - 1)))
+    (body.join(known, "source_file", "left_anti").select(*files.columns)
+     .write.mode("overwrite").parquet(_batch_folder(waiting, batch_id)))
+    return known.unionByName(body)
 
 
 def order_files_to_bronze(lines: DataFrame, bronze_dir: str, checkpoint: str,
@@ -85,14 +98,14 @@ def order_files_to_bronze(lines: DataFrame, bronze_dir: str, checkpoint: str,
     ``mergeSchema`` see the table widen and older rows read NULL.
     """
     def load(batch: DataFrame, batch_id: int) -> None:
-        files = landing_files(batch, ORDER_FILES_PREFIX, ORDER_FILE_SUFFIX)
-        present = _present_columns(files)
-        parsed = parse_order_files(files, _dt.datetime.now(_dt.timezone.utc))
-        keep = [c for c in ORDER_BRONZE_COLUMNS if c in present or c != "discount"]
+        lines = _bindable_lines(batch, batch_id, path_join(checkpoint, "files"))
+        parsed = parse_order_files(lines, _dt.datetime.now(_dt.timezone.utc))
+        widened = (F.col("line_no") == 1) & F.array_contains(F.split("line", "\t"), "discount")
+        keep = ORDER_FILE_COLUMNS if lines.filter(widened).isEmpty() else ORDER_BRONZE_COLUMNS
         parsed.select(*keep, "_rescued_data", "_source_file", "_ingest_ts", "bronze_load_date") \
               .write.mode("overwrite").parquet(_batch_folder(bronze_dir, batch_id))
 
-    writer = lines.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
+    writer = lines.writeStream.foreachBatch(load).option("checkpointLocation", path_join(checkpoint, "stream"))
     return _start(writer, trigger)
 
 
@@ -122,8 +135,8 @@ def placed_orders_to_files(lines: DataFrame, out_dir: str, checkpoint: str,
     """Append the PLACED orders of new order files, with the derived order
     amount, to a Parquet folder; each file's rows are written once."""
     def load(batch: DataFrame, batch_id: int) -> None:
-        files = landing_files(batch, ORDER_FILES_PREFIX, ORDER_FILE_SUFFIX)
-        rows = bind_by_header(files, ("order_id", "customer_id", "product_id", "order_ts", "order_status",
+        lines = _bindable_lines(batch, batch_id, path_join(checkpoint, "files"))
+        rows = bind_by_header(lines, ("order_id", "customer_id", "product_id", "order_ts", "order_status",
                                       "quantity", "unit_price", "city"))
         placed = rows.filter(F.col("order_status") == F.lit("PLACED")).select(
             "order_id", "customer_id", "product_id",
@@ -135,7 +148,7 @@ def placed_orders_to_files(lines: DataFrame, out_dir: str, checkpoint: str,
                       "order_amount", "city") \
               .write.mode("overwrite").parquet(_batch_folder(out_dir, batch_id))
 
-    writer = lines.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
+    writer = lines.writeStream.foreachBatch(load).option("checkpointLocation", path_join(checkpoint, "stream"))
     return _start(writer, trigger)
 
 
@@ -156,8 +169,8 @@ def counts_complete(stream: DataFrame, key: str, out_dir: str, checkpoint: str,
 def read_latest_version(spark: SparkSession, out_dir: str) -> DataFrame:
     """The newest stored copy of a complete-mode table."""
     df = spark.read.parquet(out_dir)
-    latest = df.agg(F.max("version").alias("__v"))
-    return df.join(F.broadcast(latest), df["version"] == latest["__v"]).drop("version", "__v")
+    latest = df.agg(F.max("version")).first()[0]
+    return df.filter(F.col("version") == latest).drop("version")
 
 
 def counts_update(stream: DataFrame, key: str, out_dir: str, checkpoint: str,
@@ -201,45 +214,33 @@ EVENT_DEDUP_COLUMNS = ("event_id", "order_id", "customer_id", "event_type", "eve
                        "_source_file", "_ingest_ts")
 
 
-def _read_seen(spark: SparkSession, state_dir: str, before: int) -> DataFrame:
-    try:
-        seen = spark.read.parquet(state_dir)
-    except AnalysisException:
-        return spark.createDataFrame([], "event_id string")
-    return seen.filter(F.col("batch_id") < before).select("event_id")
+def first_arrivals(events: DataFrame, out_dir: str, checkpoint: str, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+    """Keep each event id's first arrival (by ingest time, then file, then event
+    time; NULL times last); ``read_updates`` gives the events without repeats.
 
+    The first arrival of every id is a running minimum in the state store, so a
+    restart drops repeats of earlier events, an earlier arrival that is read
+    later wins, and a batch looks up only the ids it holds. Rows without an
+    event id are left out; ``events_without_id`` stores them.
+    """
+    rest = [c for c in EVENT_DEDUP_COLUMNS if c not in ("event_id", "_ingest_ts", "_source_file", "event_timestamp")]
+    arrival = F.struct(F.col("_ingest_ts").isNull().alias("__a"), "_ingest_ts", "_source_file",
+                       F.col("event_timestamp").isNull().alias("__b"), "event_timestamp", *rest)
+    firsts = (events.filter(F.col("event_id").isNotNull()).groupBy("event_id").agg(F.min(arrival).alias("__f"))
+              .select("event_id", *[F.col(f"__f.{c}").alias(c) for c in EVENT_DEDUP_COLUMNS if c != "event_id"]))
 
-def dedup_events(events: DataFrame, out_dir: str, quarantine_dir: str, checkpoint: str,
-                 trigger: str = AVAILABLE_NOW) -> StreamingQuery:
-    """Drop repeated events, keeping each event id's first arrival (by ingest
-    time, then file, then event time; NULL times last).
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(_batch_folder(out_dir, batch_id))
 
-    Each micro-batch is reduced to one row per event id with a map-side
-    combined aggregate, then anti-joined with the ids seen by earlier batches.
-    Seen ids are stored per batch under the checkpoint folder, so a restart
-    drops repeats of events seen before the stop, and a replayed batch
-    replaces only its own output. Rows without an event id go to quarantine.
-    """
-    state_dir = path_join(checkpoint, "seen_ids")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rest = [c for c in EVENT_DEDUP_COLUMNS if c not in ("event_id", "_ingest_ts", "_source_file",
-                                                            "event_timestamp")]
-        arrival = F.struct(F.col("_ingest_ts").isNull().alias("__a"), "_ingest_ts", "_source_file",
-                           F.col("event_timestamp").isNull().alias("__b"), "event_timestamp", *rest)
-        firsts = (batch.filter(F.col("event_id").isNotNull())
-                  .groupBy("event_id").agg(F.min(arrival).alias("__f"))
-                  .select("event_id", *[F.col(f"__f.{c}").alias(c) for c in EVENT_DEDUP_COLUMNS if c != "event_id"]))
-        new = firsts.join(_read_seen(spark, state_dir, batch_id), "event_id", "left_anti").select(
-            *EVENT_DEDUP_COLUMNS)
-        new.write.mode("overwrite").parquet(_batch_folder(out_dir, batch_id))
-        written = spark.read.parquet(_batch_folder(out_dir, batch_id))
-        written.select("event_id").write.mode("overwrite").parquet(_batch_folder(state_dir, batch_id))
-        batch.filter(F.col("event_id").isNull()).write.mode("overwrite").parquet(
-            _batch_folder(quarantine_dir, batch_id))
-
-    writer = events.writeStream.foreachBatch(process).option("checkpointLocation", path_join(checkpoint, "dedup"))
+    writer = firsts.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
+    return _start(writer, trigger)
+
+
+def events_without_id(events: DataFrame, quarantine_dir: str, checkpoint: str,
+                      trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+    """Append the events that have no id to a quarantine folder."""
+    writer = (events.filter(F.col("event_id").isNull()).writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint).option("path", quarantine_dir))
     return _start(writer, trigger)
 
 
@@ -337,8 +338,10 @@ def ingest_product_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event feed streamed with repeated events dropped (first arrival kept)."""
     d = _dirs(spark, "stream_event_dedup")
-    run(dedup_events(table_stream(spark, data_dir, EVENT_FEED), d("events"), d("quarantine"), d("ckpt")))
-    return spark.read.parquet(d("events")).select(*EVENT_DEDUP_COLUMNS)
+    events = table_stream(spark, data_dir, EVENT_FEED)
+    run(first_arrivals(events, d("events"), d("ckpt_events")))
+    run(events_without_id(events, d("quarantine"), d("ckpt_quarantine")))
+    return read_updates(spark, d("events"), ["event_id"]).select(*EVENT_DEDUP_COLUMNS)
 
 
 def stream_hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
