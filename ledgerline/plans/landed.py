@@ -17,6 +17,7 @@ from ledgerline.session import ensure_checkpoint_dir
 from ledgerline.sources.feeds import parse_feed
 from ledgerline.sources.landing import (
     ORDER_FILE_COLUMNS,
+    ORDER_TS_FORMAT,
     bind_by_header,
     bind_by_position,
     file_headers,
@@ -73,6 +74,37 @@ def order_files_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_order_files(order_file_lines(spark, data_dir))
 
 
+ORDER_TIME_LAYOUTS = {  # every part with all its digits
+    r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}": ORDER_TS_FORMAT,
+    r"[0-9]{2}/[0-9]{2}/[0-9]{4}": "MM/dd/yyyy",
+    r"[0-9]{4}-[0-9]{2}-[0-9]{2}": "yyyy-MM-dd",
+    r"[0-9]{4}/[0-9]{2}/[0-9]{2}": "yyyy/MM/dd",
+}
+
+
+def check_order_types(lines: DataFrame) -> DataFrame:
+    """Per order line, which text values fit their type, and the order date read
+    from any of ``ORDER_TIME_LAYOUTS``. Spaces around a value do not count; a
+    missing value does not fit."""
+    rows = bind_by_header(lines, ("order_id", "order_ts", "quantity", "unit_price"))
+    time, quantity, price = (F.trim(c) for c in ("order_ts", "quantity", "unit_price"))
+    stamp = F.coalesce(*[F.when(time.rlike(f"^{pattern}\\z"), F.try_to_timestamp(time, F.lit(layout)))
+                         for pattern, layout in ORDER_TIME_LAYOUTS.items()])
+    whole = quantity.rlike(r"^[+-]?[0-9]+\z") & quantity.try_cast("int").isNotNull()
+    decimal = price.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z")
+    checked = rows.select(
+        F.col("source_file").alias("_source_file"), "line_no", "order_id", F.to_date(stamp).alias("order_date"),
+        F.year(stamp).alias("order_year"), F.month(stamp).alias("order_month"), stamp.isNotNull().alias("order_ts_cast_ok"),
+        F.coalesce(whole, F.lit(False)).alias("quantity_cast_ok"), F.coalesce(decimal, F.lit(False)).alias("unit_price_cast_ok"))
+    fits = F.col("order_ts_cast_ok") & F.col("quantity_cast_ok") & F.col("unit_price_cast_ok")
+    return checked.withColumn("dq_datatype_violation_flag", (~fits).cast("int"))
+
+
+def order_file_type_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type check of all landed order files before they are loaded."""
+    return check_order_types(order_file_lines(spark, data_dir))
+
+
 def header_drift(lines: DataFrame, approved=ORDER_FILE_COLUMNS) -> DataFrame:
     """Per file: header columns, added and missing names, whether common names
     keep their relative order, and MISSING / ADDED / REORDERED / SAME."""

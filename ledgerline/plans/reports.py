@@ -36,6 +36,7 @@ from ledgerline.operators.profile import (
 from ledgerline.operators.quality import flag_reference, orphans
 from ledgerline.operators.versions import latest_per_key
 from ledgerline.plans.common import live, money_sum, sales_lines, with_variant_product
+from ledgerline.plans.governance import REGION_STATES, region_of
 from ledgerline.plans.sql_fragments import (
     LIVE_ADDRESSES,
     LIVE_CATEGORIES,
@@ -129,6 +130,47 @@ GROUP BY 1, 2
 """
 
 
+def sales_by_place_and_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, units, sales and mean sale per product category for each shipping
+    city, state and region; ``level`` names the place a row is summed up for."""
+    lines = sales_lines(spark, data_dir, ["product_variant_id", "quantity", "line_total_amount"], ["shipping_address_id"])
+    products = live(spark, data_dir, "product", ["default_category_id"])
+    addresses = live(spark, data_dir, "address", ["city", "state"])
+    placed = (with_variant_product(spark, data_dir, lines).join(products, "product_id", "left")
+              .join(addresses, F.col("shipping_address_id") == addresses["customer_address_id"], "left")
+              .select("order_id", "quantity", "line_total_amount", F.col("default_category_id").alias("category_id"),
+                      region_of(F.col("state")).alias("region"), "state", title_words("city").alias("city")))
+    places = ["region", "state", "city", "category_id"]
+    levels = [places, ["region", "state", "category_id"], ["region", "category_id"]]
+    level = F.when(F.grouping("state") == 1, "region").when(F.grouping("city") == 1, "state").otherwise("city")
+    return (placed.groupingSets(levels, *places)
+            .agg(level.alias("level"), F.count_distinct("order_id").alias("order_count"), F.count("*").alias("line_count"),
+                 F.sum("quantity").cast("bigint").alias("total_quantity"), money_sum("line_total_amount").alias("total_sales"),
+                 # a mean of decimals would be rounded to six places
+                 F.try_divide(F.sum("line_total_amount").cast("double"), F.count("line_total_amount")).alias("avg_sales"))
+            .select("level", *places, "order_count", "line_count", "total_quantity", "total_sales", "avg_sales"))
+
+
+_REGION_CASES = " ".join(f"WHEN a.state = '{state}' THEN '{region}'" for region, states in REGION_STATES.items() for state in states)
+
+SALES_BY_PLACE_AND_CATEGORY_SQL = f"""
+WITH placed AS (
+  SELECT s.order_id, s.quantity, s.line_total_amount, p.default_category_id AS category_id,
+         CASE {_REGION_CASES} END AS region, a.state, {initcap_sql('trim(a.city)')} AS city
+  FROM {SALES_LINES} s
+  JOIN {LIVE_ORDERS} o ON s.order_id = o.order_id
+  LEFT JOIN {LIVE_VARIANTS} v ON s.product_variant_id = v.product_variant_id
+  LEFT JOIN {LIVE_PRODUCTS} p ON v.product_id = p.product_id
+  LEFT JOIN {LIVE_ADDRESSES} a ON o.shipping_address_id = a.customer_address_id)
+SELECT CASE WHEN grouping(state) = 1 THEN 'region' WHEN grouping(city) = 1 THEN 'state' ELSE 'city' END AS level,
+       region, state, city, category_id, count(DISTINCT order_id) AS order_count, count(*) AS line_count,
+       sum(quantity) AS total_quantity, sum(line_total_amount) AS total_sales,
+       avg(line_total_amount) AS avg_sales
+FROM placed
+GROUP BY GROUPING SETS ((region, state, city, category_id), (region, state, category_id), (region, category_id))
+"""
+
+
 def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and sales per calendar year and month of the order date (UTC)."""
     orders = live(spark, data_dir, "order", ["order_date", "grand_total_amount"])
