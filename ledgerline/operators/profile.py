@@ -3,10 +3,8 @@ distributions, quantiles and interquartile-range outliers.
 
 Whole-table profiles are single aggregates (one scan; Spark rewrites several
 exact distinct counts into one shuffle with map-side de-duplication). Exact
-quantiles avoid any single task holding all values: an approximate sketch
-brackets each target rank, one aggregate counts the values below the bracket,
-and only the bracket's distinct values - sized from the sketch accuracy, not
-the data - are ranked exactly.
+quantiles avoid any single task holding all values: distinct values are dealt
+into ranges, and only the range that holds a wanted rank is put in order.
 """
 
 from __future__ import annotations
@@ -18,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.session import ensure_checkpoint_dir
+
 NUMERIC_TYPES = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DecimalType)
 
 
@@ -80,43 +80,29 @@ def approx_quartiles(df: DataFrame, column: str, accuracy: int = 10000) -> DataF
         F.col("__q")[2].cast("double").alias("q3"))
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float],
-                    bracket_rows: int = 200_000) -> list:
+def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> list:
     """Exact discrete quantiles: for each p the smallest value v with at least
     a fraction p of the non-NULL values <= v. Returns Python values (None when
     there are no values).
 
-    Distributed selection: a sketch with accuracy chosen so that each bracket
-    holds about ``bracket_rows`` values, then one counting aggregate, then an
-    exact ranking of the bracketed distinct values only.
+    Distinct values are counted and dealt into ranges; the ranges' totals tell
+    which one holds a rank, and only that range is put in order.
     """
-    values = df.select(F.col(column).alias("v")).filter(F.col("v").isNotNull())
-    n = values.count()
-    if n == 0:
-        return [None for _ in probs]
-    accuracy = max(1000, min(10_000_000, math.ceil(4 * n / bracket_rows)))
-    ranks = [max(1, math.ceil(p * n)) for p in probs]
-    delta = 2.0 / accuracy
-    edges = []
-    for p in probs:
-        edges += [max(0.0, p - delta), min(1.0, p + delta)]
-    approx = values.agg(F.percentile_approx("v", edges, accuracy).alias("q")).first()["q"]
+    ensure_checkpoint_dir(df.sparkSession)
+    values = df.select(F.col(column).alias("v")).filter(F.col("v").isNotNull()).groupBy("v").agg(F.count("*").alias("c"))
+    dealt = values.repartitionByRange("v").withColumn("part", F.spark_partition_id()).checkpoint()
+    ranges = dealt.groupBy("part").agg(F.min("v").alias("low"), F.sum("c").alias("c")).orderBy("low").collect()
+    total = sum(r["c"] for r in ranges)
     result = []
-    for i, k in enumerate(ranks):
-        lo, hi = approx[2 * i], approx[2 * i + 1]
-        stats = values.agg(F.count_if(F.col("v") < F.lit(lo)).alias("below"),
-                           F.count_if(F.col("v") <= F.lit(hi)).alias("upto")).first()
-        below, upto = stats["below"], stats["upto"]
-        if not (below < k <= upto):
-            lo, hi, below = None, None, 0
-        bracket = values if lo is None else values.filter(F.col("v").between(F.lit(lo), F.lit(hi)))
-        # The bracket is bounded by the sketch accuracy, so ranking it in one
-        # ordered window is bounded work whatever the table size.
-        dist = bracket.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-        running = F.sum("c").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
-        hit = (dist.withColumn("__run", running + F.lit(below))
-               .filter(F.col("__run") >= F.lit(k)).agg(F.min("v").alias("v")).first())
-        found = hit["v"] if hit else None
+    for p in probs:
+        rank, found = max(1, math.ceil(p * total)), None
+        for r in ranges:
+            if rank <= r["c"]:
+                running = F.sum("c").over(Window.partitionBy("part").orderBy("v"))
+                found = (dealt.filter(F.col("part") == r["part"]).withColumn("upto", running)
+                         .filter(F.col("upto") >= rank).agg(F.min("v")).first()[0])
+                break
+            rank -= r["c"]
         result.append(found)
     return result
 

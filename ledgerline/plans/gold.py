@@ -11,24 +11,28 @@ is one row.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import lower_trim, trim_spaces, upper_code
 from ledgerline.operators.graph import closure
+from ledgerline.operators.quality import FAIL_FLAG
 from ledgerline.operators.scd2 import key_as_of, scd2
 from ledgerline.plans.common import live, money_sum, sales_lines
-from ledgerline.plans.landed import silver_reviews
+from ledgerline.plans.landed import silver_review_result
 from ledgerline.plans.silver import (
     SILVER_CUSTOMERS_SQL,
-    silver_customers,
-    silver_inventory,
-    silver_order_items,
-    silver_orders,
-    silver_payments,
-    silver_products,
-    silver_shipments,
-    silver_variants,
+    silver_customer_result,
+    silver_inventory_result,
+    silver_order_item_result,
+    silver_order_result,
+    silver_payment_result,
+    silver_product_result,
+    silver_shipment_result,
+    silver_variant_result,
 )
 from ledgerline.plans.sql_fragments import LIVE_ORDER_ITEMS, LIVE_ORDERS, LIVE_SHIPMENTS
 from ledgerline.sources.tables import CHANGE_LOGS, read_table
@@ -103,7 +107,7 @@ def gold_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
              .groupBy("product_id").agg(F.count_distinct("order_id").alias("order_count"),
                                         F.sum("quantity").cast("bigint").alias("units"),
                                         money_sum("line_total_amount").alias("sales")))
-    reviews = (silver_reviews(spark, data_dir).filter(F.col("product_id").isNotNull())
+    reviews = (silver_review_result(spark, data_dir).accepted.filter(F.col("product_id").isNotNull())
                .groupBy("product_id").agg(F.count(F.lit(1)).alias("review_count"),
                                           F.avg("rating").cast("double").alias("avg_rating")))
     joined = sales.join(reviews, "product_id", "full_outer")
@@ -118,7 +122,7 @@ def gold_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver customers with lifetime orders, spend and first and last order times."""
-    customers = silver_customers(spark, data_dir).select("customer_id", "full_name", "status_code")
+    customers = silver_customer_result(spark, data_dir).accepted.select("customer_id", "full_name", "status_code")
     orders = live(spark, data_dir, "order", ["customer_id", "order_date", "grand_total_amount"])
     per = orders.filter(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("order_count"), money_sum("grand_total_amount").alias("total_spend"),
@@ -144,9 +148,9 @@ def gold_fulfilment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SILVER_JOBS = {
-    "customer": silver_customers, "product": silver_products, "variant": silver_variants,
-    "order": silver_orders, "order_item": silver_order_items, "payment": silver_payments,
-    "shipment": silver_shipments, "inventory": silver_inventory,
+    "customer": silver_customer_result, "product": silver_product_result, "variant": silver_variant_result,
+    "order": silver_order_result, "order_item": silver_order_item_result, "payment": silver_payment_result,
+    "shipment": silver_shipment_result, "inventory": silver_inventory_result,
 }
 
 
@@ -154,9 +158,11 @@ def gold_dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate, accepted and rejected rows per silver entity."""
     parts = []
     for entity, job in SILVER_JOBS.items():
-        candidates = live(spark, data_dir, entity, []).agg(F.count(F.lit(1)).alias("candidate_rows"))
-        accepted = job(spark, data_dir).agg(F.count(F.lit(1)).alias("accepted_rows"))
-        parts.append(candidates.crossJoin(accepted).select(F.lit(entity).alias("entity"), "*"))
+        _, checked = job(spark, data_dir).shared
+        has_key = reduce(and_, [F.col(k).isNotNull() for k in CHANGE_LOGS[entity].keys])
+        parts.append(checked.agg(F.count_if(has_key).alias("candidate_rows"),
+                                 F.count_if(F.col(FAIL_FLAG) == 0).alias("accepted_rows"))
+                     .select(F.lit(entity).alias("entity"), "*"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -225,7 +231,7 @@ def order_tracking_document(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested document per silver customer: profile, addresses and orders."""
-    customers = silver_customers(spark, data_dir).select("customer_id", "full_name", "email", "status_code")
+    customers = silver_customer_result(spark, data_dir).accepted.select("customer_id", "full_name", "email", "status_code")
     addresses = nest_children(
         live(spark, data_dir, "address", ["customer_id", "city", "state", "country_code", "is_default"]),
         "customer_id", "customer_address_id",

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import upper_code
-from ledgerline.operators.quality import Rule, apply_rules, completeness, flag_reference, quarantine
+from ledgerline.operators.quality import Rule, apply_rules, completeness, flag_reference, quarantine, rule_metrics
 from ledgerline.operators.versions import split_versions
-from ledgerline.plans.common import live, sales_lines
-from ledgerline.session import ensure_checkpoint_dir
+from ledgerline.plans.common import DEFAULT_DQ_RUN_ID, live, sales_lines
+from ledgerline.plans.silver import DEFAULT_RUN_TS, SilverResult, stored
+from ledgerline.session import ensure_checkpoint_dir, new_work_dir, path_join
 from ledgerline.sources.feeds import parse_feed
 from ledgerline.sources.landing import (
     ORDER_FILE_COLUMNS,
@@ -168,18 +169,18 @@ def catalog_list_items(spark: SparkSession, data_dir: str) -> DataFrame:
                            F.get(F.col("image_urls"), F.col("position") - 1).alias("image_url"))
 
 
-def catalog_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct (seller_id, seller_name) pairs with their count of listed variants."""
+def catalog_sellers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct (seller_id, seller_name) pairs with their count of listed variants.
+
+    The link table of distinct (seller_id, product_variant_id) pairs is written to
+    ``seller_variants`` under ``out_dir`` (by default a new work folder)."""
     listings = catalog_listings(spark, data_dir)
+    links = listings.select("seller_id", "product_variant_id").distinct()
+    links.write.parquet(path_join(out_dir or new_work_dir(spark, "catalog_sellers"), "seller_variants"))
     return listings.groupBy("seller_id", "seller_name").agg(
         F.count_distinct("product_variant_id").alias("listed_variants"))
 
 
-def seller_variant_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link table: distinct (seller_id, product_variant_id) pairs of the catalog."""
-    return catalog_listings(spark, data_dir).select("seller_id", "product_variant_id").distinct()
-
-
 def catalog_product_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Does each listing's product id match the product of its live variant."""
     listings = catalog_listings(spark, data_dir).select("catalog_record_id", "product_variant_id",
@@ -198,8 +199,9 @@ LISTING_COLUMNS = ("catalog_record_id", "product_id", "product_variant_id", "sel
                    "availability_status", "catalog_updated_at", "_source_file")
 
 
-def silver_catalog_listing_result(spark: SparkSession, data_dir: str):
-    """(accepted, rejected, superseded) seller listings.
+def silver_catalog_listing_result(spark: SparkSession, data_dir: str, dq_run_id: str = DEFAULT_DQ_RUN_ID,
+                                  run_ts: _dt.datetime = DEFAULT_RUN_TS) -> SilverResult:
+    """Seller listings.
 
     Rows with rescued data are quarantined (DQ002 / DQ004); country of origin
     is standardized; one listing per (variant, seller) survives (DQ024); then
@@ -207,21 +209,25 @@ def silver_catalog_listing_result(spark: SparkSession, data_dir: str):
     listings = catalog_listings(spark, data_dir)
     structural = [Rule("DQ002", "STRUCTURE", F.col("_rescued_data").isNotNull()),
                   Rule("DQ004", "STRUCTURE", F.col("_rescued_data").isNotNull(), "MEDIUM")]
-    clean, rejected_structure = quarantine(apply_rules(listings, structural))
+    typed = apply_rules(listings, structural)
+    clean, rejected_structure = quarantine(typed)
     clean = clean.withColumn("country_of_origin", upper_code("country_of_origin"))
     split = split_versions(clean, ("product_variant_id", "seller_id"), LISTING_ORDER, drop_null_keys=False)
     variants = live(spark, data_dir, "variant", [])
     flagged = flag_reference(split.latest, variants, "product_variant_id", "product_variant_id", "__known")
-    checked = apply_rules(flagged, [Rule("DQ031", "REFERENTIAL_INTEGRITY",
-                                         F.col("product_variant_id").isNull() | ~F.col("__known"))])
+    known = [Rule("DQ031", "REFERENTIAL_INTEGRITY", F.col("product_variant_id").isNull() | ~F.col("__known"))]
+    checked = apply_rules(flagged, known)
     accepted, rejected_reference = quarantine(checked)
     rejected = rejected_structure.unionByName(rejected_reference.drop("__known"), allowMissingColumns=True)
-    return accepted.select(*LISTING_COLUMNS), rejected, split.superseded
+    metrics = rule_metrics(typed, structural, "catalog_listing", dq_run_id, run_ts).unionByName(
+        rule_metrics(checked, known, "catalog_listing", dq_run_id, run_ts))
+    return SilverResult("catalog_listing", accepted.select(*LISTING_COLUMNS), rejected, split.superseded, metrics,
+                        (split.latest, checked))
 
 
 def silver_catalog_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver seller listings: one clean listing per variant and seller."""
-    return silver_catalog_listing_result(spark, data_dir)[0]
+    return stored(silver_catalog_listing_result(spark, data_dir))
 
 
 def product_master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,7 +236,7 @@ def product_master(spark: SparkSession, data_dir: str) -> DataFrame:
     variants = live(spark, data_dir, "variant", ["product_id", "sku", "variant_name"])
     products = live(spark, data_dir, "product", ["product_name", "brand_id", "default_category_id"])
     categories = live(spark, data_dir, "category", ["category_name"])
-    listings = silver_catalog_listings(spark, data_dir).select(
+    listings = silver_catalog_listing_result(spark, data_dir).accepted.select(
         "product_id", "product_variant_id", "seller_id", "selling_price", "mrp")
     base = variants.join(products, "product_id", "inner")
     with_cat = base.join(categories, base["default_category_id"] == categories["category_id"], "left")
@@ -254,22 +260,25 @@ def review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_feed(_lines(spark, data_dir), "reviews", keep=("source_file", "arrived_at")).checkpoint()
 
 
-def silver_review_result(spark: SparkSession, data_dir: str):
-    """(accepted, rejected, superseded) reviews.
+def silver_review_result(spark: SparkSession, data_dir: str, dq_run_id: str = DEFAULT_DQ_RUN_ID,
+                         run_ts: _dt.datetime = DEFAULT_RUN_TS) -> SilverResult:
+    """Product reviews.
 
     Rows with rescued data are quarantined (DQ002); the latest edit per review
     survives (DQ022); then reviews missing mandatory fields (DQ006, DQ012) or
     rated outside 1 to 5 (DQ034) are quarantined; ``is_verified_purchase`` is
     recomputed from live orders and order lines."""
     reviews = review_rows(spark, data_dir)
-    clean, rejected_structure = quarantine(apply_rules(
-        reviews, [Rule("DQ002", "STRUCTURE", F.col("_rescued_data").isNotNull())]))
+    structural = [Rule("DQ002", "STRUCTURE", F.col("_rescued_data").isNotNull())]
+    typed = apply_rules(reviews, structural)
+    clean, rejected_structure = quarantine(typed)
     split = split_versions(clean, ("review_id",), REVIEW_ORDER, drop_null_keys=False)
-    checked = apply_rules(split.latest, [
+    rules = [
         completeness("DQ006", ["review_id", "product_id", "customer_id", "rating", "review_created_at"]),
         completeness("DQ012", ["review_id", "product_id", "customer_id", "rating", "review_created_at"]),
         Rule("DQ034", "RANGE", ~F.col("rating").between(1, 5)),
-    ])
+    ]
+    checked = apply_rules(split.latest, rules)
     accepted, rejected_rules = quarantine(checked)
     purchases = (sales_lines(spark, data_dir, ["product_variant_id"], ["customer_id"])
                  .select("customer_id", "product_variant_id").distinct()
@@ -277,9 +286,12 @@ def silver_review_result(spark: SparkSession, data_dir: str):
     verified = accepted.drop("is_verified_purchase").join(purchases, ["customer_id", "product_variant_id"], "left")
     verified = verified.withColumn("is_verified_purchase", F.coalesce(F.col("__bought"), F.lit(False)))
     rejected = rejected_structure.unionByName(rejected_rules, allowMissingColumns=True)
-    return verified.select(*REVIEW_COLUMNS), rejected, split.superseded
+    metrics = rule_metrics(typed, structural, "review", dq_run_id, run_ts).unionByName(
+        rule_metrics(checked, rules, "review", dq_run_id, run_ts))
+    return SilverResult("review", verified.select(*REVIEW_COLUMNS), rejected, split.superseded, metrics,
+                        (split.latest, checked))
 
 
 def silver_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver product reviews: one checked, latest edit per review."""
-    return silver_review_result(spark, data_dir)[0]
+    return stored(silver_review_result(spark, data_dir))

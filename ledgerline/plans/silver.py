@@ -4,7 +4,7 @@ Each job runs in the order: standardize, latest version per key, drop soft
 deletes, then row rules and reference checks, then quarantine. A
 ``SilverResult`` exposes the accepted rows, the rejected rows (with failed rule
 names and missing columns), the superseded versions, and one metrics row per
-rule - all lazy views over one plan, written together by ``write``.
+rule; ``write`` stores them from one evaluation.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import digits_only, full_name, lower_trim, title_words, trim_spaces, upper_code
 from ledgerline.operators.quality import (
+    METRIC_COLUMNS,
     Rule,
     apply_rules,
     below_zero,
@@ -29,7 +30,7 @@ from ledgerline.operators.quality import (
 from ledgerline.operators.versions import is_delete, live_keys, split_versions
 from ledgerline.plans.common import DEFAULT_DQ_RUN_ID
 from ledgerline.plans.sql_fragments import live_sql
-from ledgerline.session import path_join
+from ledgerline.session import new_work_dir, path_join
 from ledgerline.sources.tables import CHANGE_LOGS, EVENT_FEED, read_table
 
 DEFAULT_RUN_TS = _dt.datetime(2025, 1, 1)
@@ -41,23 +42,46 @@ MONEY_LINE = ("base_unit_price", "discount_amount", "tax_amount", "shipping_amou
 
 @dataclass
 class SilverResult:
-    """Outputs of one bronze-to-silver job."""
+    """Outputs of one bronze-to-silver job, all views over the steps in ``shared``."""
 
     entity: str
     accepted: DataFrame
     rejected: DataFrame
     duplicates: DataFrame
     metrics: DataFrame
+    shared: tuple[DataFrame, ...]
 
-    def write(self, out_dir: str, mode: str = "overwrite") -> None:
-        """Write silver, rejection and duplicate tables; append the metrics.
+    def write(self, out_dir: str, mode: str = "errorifexists") -> DataFrame:
+        """Write the silver, rejection and duplicates tables, add the metrics to the
+        quality audit, and return the stored silver table.
 
-        The target folder must not be one of the job's inputs.
+        The shared steps are evaluated once. With mode "overwrite" a rerun replaces
+        the three tables and the run's own metrics; by default it is refused. The
+        target folder must not be one of the job's inputs.
         """
-        self.accepted.write.mode(mode).parquet(path_join(out_dir, f"silver_{self.entity}"))
-        self.rejected.write.mode(mode).parquet(path_join(out_dir, f"silver_{self.entity}_rejects"))
-        self.duplicates.write.mode(mode).parquet(path_join(out_dir, f"silver_{self.entity}_duplicates"))
-        self.metrics.write.mode("append").parquet(path_join(out_dir, "quality_audit"))
+        target = path_join(out_dir, f"silver_{self.entity}")
+        for step in self.shared:
+            step.persist()
+        try:
+            self.accepted.write.mode(mode).parquet(target)
+            self.rejected.write.mode(mode).parquet(f"{target}_rejects")
+            self.duplicates.write.mode(mode).parquet(f"{target}_duplicates")
+            store_metrics(self.metrics, out_dir, mode)
+        finally:
+            for step in self.shared:
+                step.unpersist()
+        return self.accepted.sparkSession.read.schema(self.accepted.schema).parquet(target)
+
+
+def store_metrics(metrics: DataFrame, out_dir: str, mode: str = "append") -> str:
+    """Add metrics rows to the quality audit under ``out_dir``; returns its path.
+
+    With mode "overwrite" they replace those of the same run and table.
+    """
+    path = path_join(out_dir, "quality_audit")
+    (metrics.write.mode("overwrite" if mode == "overwrite" else "append").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("dq_run_id", "table_name").parquet(path))
+    return path
 
 
 def _log(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
@@ -85,8 +109,9 @@ def _run(entity: str, std: DataFrame, keys: tuple[str, ...], rules_for, out_cols
     flagged = apply_rules(candidates, rules)
     valid, rejected = quarantine(flagged)
     helper = [c for c in flagged.columns if c.startswith("__ref_")]
-    metrics = rule_metrics(candidates, rules, entity, dq_run_id, run_ts)
-    return SilverResult(entity, valid.select(*out_cols), rejected.drop(*helper), split.superseded, metrics)
+    metrics = rule_metrics(flagged, rules, entity, dq_run_id, run_ts)
+    return SilverResult(entity, valid.select(*out_cols), rejected.drop(*helper), split.superseded, metrics,
+                        (split.latest, flagged))
 
 
 def silver_customer_result(spark: SparkSession, data_dir: str, dq_run_id: str = DEFAULT_DQ_RUN_ID,
@@ -289,60 +314,67 @@ def silver_order_event_result(spark: SparkSession, data_dir: str, dq_run_id: str
     std = clean.withColumns({"city": title_words("city"), "event_status": upper_code("event_status")})
     split = split_versions(std, ("event_id",), EVENT_ORDER, drop_null_keys=True)
     out = [c for c in feed.columns if c != "_rescued_data"]
-    metrics = rule_metrics(feed, structural, "order_event", dq_run_id, run_ts)
-    return SilverResult("order_event", split.latest.select(*out), rejected, split.superseded, metrics)
+    metrics = rule_metrics(flagged, structural, "order_event", dq_run_id, run_ts)
+    return SilverResult("order_event", split.latest.select(*out), rejected, split.superseded, metrics,
+                        (flagged, split.latest))
 
 
-# Query functions: each returns the accepted silver rows.
+# Each of these runs a job, stores its tables in a new folder of the shared work
+# folder and returns the stored silver table.
+
+def stored(result: SilverResult) -> DataFrame:
+    """Write a job's outputs to a new work folder; returns the silver table."""
+    return result.write(new_work_dir(result.accepted.sparkSession, f"silver_{result.entity}"))
+
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver customers (see ``silver_customer_result``)."""
-    return silver_customer_result(spark, data_dir).accepted
+    return stored(silver_customer_result(spark, data_dir))
 
 
 def silver_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver customer addresses (see ``silver_address_result``)."""
-    return silver_address_result(spark, data_dir).accepted
+    return stored(silver_address_result(spark, data_dir))
 
 
 def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver products (see ``silver_product_result``)."""
-    return silver_product_result(spark, data_dir).accepted
+    return stored(silver_product_result(spark, data_dir))
 
 
 def silver_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver product variants (see ``silver_variant_result``)."""
-    return silver_variant_result(spark, data_dir).accepted
+    return stored(silver_variant_result(spark, data_dir))
 
 
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver order headers (see ``silver_order_result``)."""
-    return silver_order_result(spark, data_dir).accepted
+    return stored(silver_order_result(spark, data_dir))
 
 
 def silver_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver order lines (see ``silver_order_item_result``)."""
-    return silver_order_item_result(spark, data_dir).accepted
+    return stored(silver_order_item_result(spark, data_dir))
 
 
 def silver_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver payments (see ``silver_payment_result``)."""
-    return silver_payment_result(spark, data_dir).accepted
+    return stored(silver_payment_result(spark, data_dir))
 
 
 def silver_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver shipments (see ``silver_shipment_result``)."""
-    return silver_shipment_result(spark, data_dir).accepted
+    return stored(silver_shipment_result(spark, data_dir))
 
 
 def silver_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver stock levels (see ``silver_inventory_result``)."""
-    return silver_inventory_result(spark, data_dir).accepted
+    return stored(silver_inventory_result(spark, data_dir))
 
 
 def silver_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver order events (see ``silver_order_event_result``)."""
-    return silver_order_event_result(spark, data_dir).accepted
+    return stored(silver_order_event_result(spark, data_dir))
 
 
 COMPLETENESS_RULES = {
@@ -355,9 +387,11 @@ COMPLETENESS_RULES = {
 }
 
 
-def dq_rule_metrics(spark: SparkSession, data_dir: str, dq_run_id: str = DEFAULT_DQ_RUN_ID) -> DataFrame:
+def dq_rule_metrics(spark: SparkSession, data_dir: str, dq_run_id: str = DEFAULT_DQ_RUN_ID,
+                    out_dir: str | None = None) -> DataFrame:
     """Quality audit rows of the completeness rules over the live rows of six
-    tables (rows with a NULL key form one group, as they share no key)."""
+    tables (rows with a NULL key form one group, as they share no key), added to
+    the quality audit under ``out_dir`` (by default a new work folder)."""
     from ledgerline.operators.versions import live_rows
 
     parts = []
@@ -369,7 +403,8 @@ def dq_rule_metrics(spark: SparkSession, data_dir: str, dq_run_id: str = DEFAULT
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    audit = spark.read.parquet(store_metrics(out, out_dir or new_work_dir(spark, "dq_rule_metrics"), "overwrite"))
+    return audit.filter(F.col("dq_run_id") == dq_run_id).select(*METRIC_COLUMNS)
 
 
 STANDARDIZED_CUSTOMERS = """(SELECT * REPLACE (trim(first_name) AS first_name, trim(last_name) AS last_name,
