@@ -27,9 +27,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-copies; rows with equal id and text stay once."""
+    """One document of each group whose 5-word shingles agree to 80 percent or more; rows with equal id and text stay once."""
     bounded_batches(spark)
-    kept = near_documents.group_near_documents(docs).filter("kept").select(F.col("doc_id").alias("kept_id"), "text_hash")
+    kept = near_documents.group_near_documents(docs, percent=80, shingle_words=5).filter("kept").select(F.col("doc_id").alias("kept_id"), "text_hash")
     same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["text_hash"])
     return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
 

@@ -1,10 +1,12 @@
 """Groups near-copies of documents: MinHash signatures and a multi-index Hamming join.
 
-A signature holds 16 bits of each of 80 minima. Signatures that differ in at most 27
-places are cut into 14 chunks, so by the pigeonhole principle one chunk has at
-most one wrong place. Every chunk is therefore indexed once for each place that
-may be wrong, and all pairs within the distance share a key. Rows connected by
-keys form a family; within a family the links are confirmed on full shingle sets.
+A signature holds 16 bits of each of 80 minima. For links from 85 percent up,
+signatures that differ in at most 27 places are cut into 14 chunks, so by the
+pigeonhole principle one chunk has at most one wrong place; lower percentages
+allow more places and take more chunks. Every chunk is therefore indexed once for
+each place that may be wrong, and all pairs within the distance share a key. Rows
+connected by keys form a family; within a family the links are confirmed on full
+shingle sets.
 """
 
 from __future__ import annotations
@@ -21,9 +23,9 @@ from ledgerline.llm.links import components, grouped, pair_blocks, runs_of_keys,
 from ledgerline.llm.words import mixed, run_hashes, word_hashes
 from ledgerline.session import ensure_checkpoint_dir
 
-PLACES = 80      # at similarity 0.85 a pair differs in more than DISTANCE places once in about 130,000
-DISTANCE = 27
-CHUNKS = 14
+PLACES = 80
+# least percent: places that may differ, and chunks; a pair just at the percent differs in more places once in 130,000 and once in 257,000
+LAYOUTS = {85: (27, 14), 80: (33, 17)}
 BLOCK_ROWS = 500
 COLUMNS = 4096
 NO_ID = (1 << 63) - 1
@@ -45,7 +47,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least & np.uint32(0xFFFF)
 
 
-def index_keys(signatures: np.ndarray, distance: int = DISTANCE, chunks: int = CHUNKS) -> np.ndarray:
+def index_keys(signatures: np.ndarray, distance: int, chunks: int) -> np.ndarray:
     """Keys of each signature (rows): two rows within ``distance`` places have a key in common."""
     errors = distance // chunks
     terms = mixed(signatures.astype(np.uint64) + np.arange(1, PLACES + 1, dtype=np.uint64) * np.uint64(1 << 16))
@@ -58,14 +60,14 @@ def index_keys(signatures: np.ndarray, distance: int = DISTANCE, chunks: int = C
     return np.stack(keys, axis=1).view(np.int64)
 
 
-def _sign(length: int):
+def _sign(length: int, distance: int, chunks: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
                 sets = [shingle_set(t.as_py(), length) for t in part.column(2)]
                 signed = np.stack([signature(s) for s in sets])
-                keys = index_keys(signed)
+                keys = index_keys(signed, distance, chunks)
                 names = [int(mixed(s).sum(dtype=np.uint64).view(np.int64)) if len(s) else None for s in sets]
                 offsets = np.arange(0, keys.size + 1, keys.shape[1], dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -114,18 +116,19 @@ def group_near_documents(docs: DataFrame, percent: int = 85, shingle_words: int
 
     Texts are linked when their sets of distinct word shingles (A to Z taken as a
     to z) share at least ``percent`` in a hundred of their union. ``percent`` must be
-    85 or more, which the index is laid out for. ``component_id`` is the smallest
+    80 or more, which the index is laid out for. ``component_id`` is the smallest
     key reachable over links, and ``kept`` marks the row that has it. Texts with no
     word, null included, are linked with nothing. Keys are integers; a row
     without a key joins a group but never stands for one, and stays if it is
     linked with no row that has a key.
     """
-    if percent < 85:
-        raise ValueError("the signature index finds all links from 85 percent up")
+    if percent < min(LAYOUTS):
+        raise ValueError(f"the signature index finds all links from {min(LAYOUTS)} percent up")
+    distance, chunks = LAYOUTS[max(least for least in LAYOUTS if least <= percent)]
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_ID)).alias("id"), F.xxhash64(F.col(text)).alias("text_hash"),
                        F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
-    signed = rows.mapInArrow(_sign(shingle_words), "id long, text_hash long, n_shingles long, node long, keys array<long>").checkpoint()
+    signed = rows.mapInArrow(_sign(shingle_words, distance, chunks), "id long, text_hash long, n_shingles long, node long, keys array<long>").checkpoint()
     # Equal sets are one node; its first row stands for it, so copies never meet in the index.
     nodes = (signed.filter("node is not null").groupBy("node")
              .agg(F.min(F.struct("id", "text_hash")).alias("first"), F.first("keys").alias("keys")))

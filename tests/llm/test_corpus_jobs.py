@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+from corpus_pipeline import keep_one_of_each_group
 from ledgerline.llm.decontamination import find_benchmark_passages, remove_benchmark_passages
 from ledgerline.llm.mixing import count_words, mix_sources
 from ledgerline.llm.near_documents import group_near_documents
@@ -105,6 +106,13 @@ def test_near_documents_match_all_pairs(docs):
     assert rows_of(group_near_documents(docs).drop("text_hash")) == sorted(want, key=str)
 
 
+def test_pipeline_drops_a_copy_with_a_fifth_appended(spark):
+    text = words(21, 400)
+    rows = [(1, text), (2, text + " " + words(22, 85)), (3, text + " " + words(23, 110)), (4, words(24, 400))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r[0] for r in rows_of(keep_one_of_each_group(spark, docs, ""))] == [1, 3, 4]
+
+
 def test_near_vectors(spark):
     close = [1.0] * 8
     turned = [1.0] * 7 + [1.2]
