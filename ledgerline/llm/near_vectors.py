@@ -23,6 +23,7 @@ from ledgerline.session import ensure_checkpoint_dir
 PARTS = 2
 CODES = 64         # per part: 64 ** 2 = 4,096 directions
 MEAN_FILTERS = 28  # that a vector passes
+LEAST_FILTERS = 16  # the nearest directions, for a vector that few caps hold
 BLOCK_ROWS = 1500
 
 
@@ -32,7 +33,8 @@ class CapFilters:
     def __init__(self, size: int, parts: int = PARTS, codes: int = CODES, mean: float = MEAN_FILTERS):
         random = np.random.default_rng(20240103)
         self.bounds = np.linspace(0, size, min(parts, size) + 1).astype(int)
-        self.codes = [_unit(random.normal(size=(codes, b - a))) for a, b in zip(self.bounds, self.bounds[1:])]
+        # a part of one number has only two codes; repeated ones would crowd out other directions
+        self.codes = [np.unique(_unit(random.normal(size=(codes, b - a))), axis=0) for a, b in zip(self.bounds, self.bounds[1:])]
         sample = _unit(random.normal(size=(200, size)))
         products = self._products(sample)
         every = products[0]
@@ -46,16 +48,20 @@ class CapFilters:
         return [rows[:, a:b] @ code.T * scale for a, b, code in zip(self.bounds, self.bounds[1:], self.codes)]
 
     def decode(self, row: np.ndarray) -> np.ndarray:
-        """Every direction whose cap holds the unit vector ``row``; the nearest one if none does.
+        """Every direction whose cap holds the unit vector ``row``, and at least the ``LEAST_FILTERS`` nearest ones.
 
         Partial sums that cannot reach the height any more are dropped part by part.
         """
         products = [p[0] for p in self._products(row[None])]
         best = [p.max() for p in products]
+        nearest = np.zeros(1)
+        for part in products:
+            nearest = np.sort((nearest[:, None] + part).ravel())[-LEAST_FILTERS:]
+        height = min(self.height, nearest[0])
         names, sums = np.zeros(1, np.int64), np.zeros(1)
         for i, part in enumerate(products):
             total = sums[:, None] + part
-            at, code = np.nonzero(total + sum(best[i + 1:]) >= min(self.height, sum(best)) - 1e-9)
+            at, code = np.nonzero(total + sum(best[i + 1:]) >= height - 1e-9)
             names, sums = names[at] * len(part) + code, total[at, code]
         return names
 

@@ -123,6 +123,17 @@ def test_near_vectors(spark):
     assert len(got) == len(rows) and all(v == (0, k, True) for k, v in got.items() if not v[0])
 
 
+def test_every_isolated_near_pair_is_linked(spark):
+    random = np.random.default_rng(8)
+    one, side = random.normal(size=(2, 600, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    side -= (side * one).sum(axis=1, keepdims=True) * one
+    two = one + 0.2 * side / np.linalg.norm(side, axis=1, keepdims=True)  # cosine 0.9806
+    rows = [(2 * i + j, v.tolist(), 1) for i, pair in enumerate(zip(one, two)) for j, v in enumerate(pair)]
+    got = link_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert sorted(map(tuple, got.collect())) == [(i, 1, i - i % 2, i % 2 == 0) for i in range(1200)]
+
+
 def test_benchmark_passages(spark):
     item = words(11, 14)
     items = spark.createDataFrame([(1, item), (1, item), (2, "Two words"), (3, None), (None, "x"), (4, "...")], "item_id long, text string")
