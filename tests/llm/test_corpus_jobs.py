@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from ledgerline.llm.mixing import count_words, mix_sources
 from ledgerline.llm.near_documents import group_near_documents
 from ledgerline.llm.near_vectors import link_near_vectors
 from ledgerline.llm.quality import score_quality, train_quality
+from ledgerline.llm.queries import document_shards
 from ledgerline.llm.repeated_bytes import merge_runs, remove_repeated_strings
 from ledgerline.llm.repeated_words import remove_repeated_passages
 from ledgerline.llm.secret_scan import KINDS, find_secrets, scan_secrets
@@ -169,6 +171,18 @@ def test_shards_are_even_and_gapless(spark):
     assert all(sorted(s) == list(range(len(s))) for _, s in placed.groupby("shard")["slot"])
 
 
+def test_texts_move_to_their_shards(spark, tmp_path):
+    rows = [(i, words(i, 9)) for i in range(50)] + [(50, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    placed = document_shards(spark, str(tmp_path))
+    plan = placed._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Window":
+        plan = plan.children().head()
+    assert "text" in re.findall(r"(\w+)#", plan.output().mkString(" "))
+    want = {i: None if t is None else zlib.crc32(t.encode()) for i, t in rows}
+    assert {r["doc_id"]: r["text_crc32"] for r in placed.collect()} == want
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, words(i, i % 40), ["a", "b", "c", None][min(i % 9, 3)]) for i in range(800)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("n", count_words("text"))
