@@ -51,7 +51,7 @@ from ledgerline.plans.sql_fragments import (
     SALES_LINES,
     initcap_sql,
 )
-from ledgerline.sources.tables import CHANGE_LOGS, EVENT_FEED, read_table
+from ledgerline.sources.tables import CHANGE_LOGS, EVENT_FEED, MARKET_DEMAND, WEATHER, read_table
 
 ORDER_MONEY = ("total_item_amount", "total_discount_amount", "total_tax_amount",
                "total_shipping_amount", "grand_total_amount")
@@ -171,6 +171,76 @@ GROUP BY GROUPING SETS ((region, state, city, category_id), (region, state, cate
 """
 
 
+def orders_with_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of live orders with the weather of their shipping city and day and the
+    market demand of their product's category and month.
+
+    An order without lines is one row. ``external_data_coverage_flag`` is Y where
+    both a weather condition and a market signal are known.
+    """
+    orders = live(spark, data_dir, "order", ["order_date", "shipping_address_id"])
+    lines = live(spark, data_dir, "order_item", ["order_id", "product_variant_id", "quantity", "line_total_amount"])
+    products = live(spark, data_dir, "product", ["default_category_id"])
+    addresses = live(spark, data_dir, "address", ["city"])
+    placed = (with_variant_product(spark, data_dir, orders.join(lines, "order_id", "left")).join(products, "product_id", "left")
+              .join(addresses, F.col("shipping_address_id") == addresses["customer_address_id"], "left")
+              .select("order_id", "order_item_id", "quantity", "line_total_amount", F.col("default_category_id").alias("category_id"),
+                      title_words("city").alias("city"), F.to_date("order_date").alias("weather_date"),
+                      F.date_format("order_date", "yyyy-MM").alias("year_month")))
+    covered = F.col("weather_condition").isNotNull() & F.col("market_signal").isNotNull()
+    return (placed.join(read_table(spark, data_dir, WEATHER), ["city", "weather_date"], "left")
+            .join(read_table(spark, data_dir, MARKET_DEMAND), ["category_id", "year_month"], "left")
+            .withColumnRenamed("weather_date", "order_date")
+            .withColumn("external_data_coverage_flag", yes_no(covered)))
+
+
+def external_signal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many order lines have outside weather and market data, and sales per signal.
+
+    ``level`` names what a row is summed up for: ``all`` lines, each pair of
+    ``signals``, or each pair of signals in a category and ``city``.
+    """
+    signals = ["weather_condition", "market_signal"]
+    groups = ["category_id", "city", *signals]
+    level = F.when(F.grouping("market_signal") == 1, "all").when(F.grouping("city") == 1, "signals").otherwise("city")
+    # grouped columns are NULL in sums over them, so coverage is counted on columns of its own
+    rows = orders_with_signals(spark, data_dir).select(
+        *groups, "order_id", "quantity", "line_total_amount", F.col("weather_condition").isNull().alias("no_weather"),
+        F.col("market_signal").isNull().alias("no_market"), (F.col("external_data_coverage_flag") == "Y").alias("covered"))
+    return (rows.groupingSets([groups, signals, []], *groups)
+            .agg(level.alias("level"), F.count_distinct("order_id").alias("order_count"), F.count("*").alias("line_count"),
+                 F.count_if("no_weather").alias("missing_weather_lines"), F.count_if("no_market").alias("missing_market_lines"),
+                 F.count_if("covered").alias("covered_lines"), F.sum("quantity").cast("bigint").alias("total_quantity"),
+                 money_sum("line_total_amount").alias("total_sales"),
+                 F.try_divide(F.sum("line_total_amount").cast("double"), F.count("line_total_amount")).alias("avg_sales"))
+            .select("level", *groups, "order_count", "line_count", "missing_weather_lines", "missing_market_lines",
+                    "covered_lines", "total_quantity", "total_sales", "avg_sales"))
+
+
+EXTERNAL_SIGNAL_COVERAGE_SQL = f"""
+WITH joined AS (
+  SELECT o.order_id, i.quantity, i.line_total_amount, p.default_category_id AS category_id,
+         {initcap_sql('trim(a.city)')} AS city, w.weather_condition, m.market_signal,
+         w.weather_condition IS NULL AS no_weather, m.market_signal IS NULL AS no_market
+  FROM {LIVE_ORDERS} o
+  LEFT JOIN {LIVE_ORDER_ITEMS} i ON o.order_id = i.order_id
+  LEFT JOIN {LIVE_VARIANTS} v ON i.product_variant_id = v.product_variant_id
+  LEFT JOIN {LIVE_PRODUCTS} p ON v.product_id = p.product_id
+  LEFT JOIN {LIVE_ADDRESSES} a ON o.shipping_address_id = a.customer_address_id
+  LEFT JOIN weather_daily w ON w.city = {initcap_sql('trim(a.city)')}
+       AND CAST(w.weather_date AS DATE) = CAST(o.order_date AT TIME ZONE 'UTC' AS DATE)
+  LEFT JOIN market_demand m ON m.category_id = p.default_category_id
+       AND m.year_month = strftime(o.order_date AT TIME ZONE 'UTC', '%Y-%m'))
+SELECT CASE WHEN grouping(market_signal) = 1 THEN 'all' WHEN grouping(city) = 1 THEN 'signals' ELSE 'city' END AS level,
+       category_id, city, weather_condition, market_signal, count(DISTINCT order_id) AS order_count, count(*) AS line_count,
+       count(*) FILTER (no_weather) AS missing_weather_lines, count(*) FILTER (no_market) AS missing_market_lines,
+       count(*) FILTER (NOT no_weather AND NOT no_market) AS covered_lines, sum(quantity) AS total_quantity,
+       sum(line_total_amount) AS total_sales, avg(line_total_amount) AS avg_sales
+FROM joined
+GROUP BY GROUPING SETS ((category_id, city, weather_condition, market_signal), (weather_condition, market_signal), ())
+"""
+
+
 def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and sales per calendar year and month of the order date (UTC)."""
     orders = live(spark, data_dir, "order", ["order_date", "grand_total_amount"])

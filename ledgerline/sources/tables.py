@@ -51,6 +51,9 @@ CHANGE_LOGS: dict[str, ChangeLog] = {
 
 EVENT_FEED = "order_event_feed"
 LANDING_LINES = "landing_line"
+# Bought-in outside data.
+WEATHER = "weather_daily"
+MARKET_DEMAND = "market_demand"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -10,6 +10,7 @@ CASES = [
     (r.sales_by_category, r.SALES_BY_CATEGORY_SQL),
     (r.sales_by_city_state, r.SALES_BY_CITY_STATE_SQL),
     (r.sales_by_place_and_category, r.SALES_BY_PLACE_AND_CATEGORY_SQL),
+    (r.external_signal_coverage, r.EXTERNAL_SIGNAL_COVERAGE_SQL),
     (r.sales_by_month, r.SALES_BY_MONTH_SQL),
     (r.customer_spend_summary, r.CUSTOMER_SPEND_SUMMARY_SQL),
     (r.sales_by_channel, r.SALES_BY_CHANNEL_SQL),
