@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, mixing, near_documents, near_vectors, quality, repeated_bytes, repeated_words, secret_scan, sharding, url_filter
+from ledgerline.llm import decontamination, mixing, near_documents, near_vectors, quality, repeated_bytes, repeated_words, secret_scan, sharding, text_search, url_filter
 from ledgerline.sources.tables import read_table
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -82,3 +82,8 @@ def repeated_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without its 50-word passages that an earlier one has."""
     left = repeated_words.remove_repeated_passages(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return text_search.search_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]), read_table(spark, data_dir, "benchmark"))
