@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, mixing, near_documents, near_vectors, quality, repeated_bytes, repeated_words, secret_scan, sharding, text_search, url_filter
+from ledgerline.llm import decontamination, license_scan, mixing, near_documents, near_vectors, quality, repeated_bytes, repeated_words, secret_scan, sharding, text_search, url_filter
 from ledgerline.sources.tables import read_table
 
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 LEAST_QUALITY = 0.3
+LICENSE_PHRASES = [("mit", "mit license", True), ("apache", "apache license", True), ("gpl", "general public license", True)]
 
 
 def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +88,16 @@ def repeated_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 documents that match each benchmark item best."""
     return text_search.search_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]), read_table(spark, data_dir, "benchmark"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names a license, and which licenses its phrases and notices stand for."""
+    templates = license_scan.license_templates(spark, [*LICENSE_PHRASES, *license_scan.LICENSES])
+    found = license_scan.scan_licenses(read_table(spark, data_dir, "documents", ["doc_id", "text"]), templates)
+    named = F.filter("passages", lambda p: p["template"].isin([phrase for _, phrase, _ in LICENSE_PHRASES]))
+    starts = F.transform("named", lambda p: p["start"].cast("long"))
+    return found.withColumn("named", named).select(
+        "doc_id", "n_words", F.size("named").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        license_scan.labels_of(F.col("named")).alias("base_labels"), license_scan.labels_of(F.col("passages")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("passages", lambda p: p["share"])), F.lit(0.0)).alias("score"))
