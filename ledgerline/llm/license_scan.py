@@ -58,16 +58,14 @@ def _passages(hits: DataFrame, keys: list[str]) -> DataFrame:
     keys = [*keys, "label", "template", "exact", "__runs"]
     votes = hits.groupBy(*keys, (F.col("__pos") - F.col("__at")).alias("__diagonal")).agg(
         F.collect_set("__at").alias("__seen"), F.min("__pos").alias("start"), F.max("__pos").alias("end"))
-    # phrases that must stand word for word have all votes on one diagonal
+    # a phrase that must stand word for word has all its votes on one diagonal, so its diagonals stay apart
     in_order = Window.partitionBy(*keys).orderBy("__diagonal")
-    apart = F.coalesce(F.col("__diagonal") - F.lag("__diagonal").over(in_order) > SLACK, F.lit(True))
-    whole = votes.filter(F.col("exact") & (F.size("__seen") == F.col("__runs")))
-    loose = votes.filter(~F.col("exact")).withColumn("__new", apart).withColumn("__passage", F.count_if("__new").over(in_order))
-    merged = loose.groupBy(*keys, "__passage").agg(
-        F.array_distinct(F.flatten(F.collect_list("__seen"))).alias("__seen"), F.min("start").alias("start"), F.max("end").alias("end"))
-    found = whole.drop("__diagonal").unionByName(merged.drop("__passage"))
-    share = F.size("__seen") / F.col("__runs")
-    return found.withColumn("share", share).filter(F.col("share") >= LEAST_SHARE).withColumn("end", F.col("end") + GRAM - 1)
+    apart = F.col("exact") | F.coalesce(F.col("__diagonal") - F.lag("__diagonal").over(in_order) > SLACK, F.lit(True))
+    merged = (votes.withColumn("__new", apart).withColumn("__passage", F.count_if("__new").over(in_order)).groupBy(*keys, "__passage")
+              .agg(F.size(F.array_distinct(F.flatten(F.collect_list("__seen")))).alias("__n"), F.min("start").alias("start"),
+                   (F.max("end") + GRAM - 1).alias("end")))
+    share = F.col("__n") / F.col("__runs")
+    return merged.withColumn("share", share).filter(share >= F.when(F.col("exact"), 1.0).otherwise(LEAST_SHARE))
 
 
 def scan_licenses(docs: DataFrame, templates: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
