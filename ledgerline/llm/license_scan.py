@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 GRAM = 2
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 MAX_BROADCAST_ROWS = 200_000  # word runs of all templates; more of them are joined by shuffling
 SLACK = 3          # diagonals this close belong to one passage
 LEAST_SHARE = 0.7  # of a notice's word runs that a passage must have
@@ -42,13 +42,17 @@ def license_templates(spark: SparkSession, templates: list[tuple[str, str, bool]
     return spark.createDataFrame(templates, "label string, template string, exact boolean")
 
 
+def lower_words(text: Column) -> Column:
+    """The words of a text, with A to Z in lower case. Splitting between words is several times as fast as matching them."""
+    return F.array_remove(F.split(F.translate(text, UPPER, LOWER), SEPARATOR), "")
+
+
 def word_runs(rows: DataFrame, text: str, place: str) -> DataFrame:
     """A row for each run of ``GRAM`` words of ``text``: the other columns, its word number, words and hash."""
-    words = F.regexp_extract_all(F.translate(text, UPPER, LOWER), F.lit(WORD), F.lit(0))
     others = [c for c in rows.columns if c != text]
     runs = F.arrays_zip(*[F.slice("__words", i + 1, F.size("__words")) for i in range(GRAM)])
     names = [f"__w{i}" for i in range(GRAM)]
-    split = rows.filter(F.col(text).isNotNull()).select(*others, words.alias("__words"))
+    split = rows.filter(F.col(text).isNotNull()).select(*others, lower_words(F.col(text)).alias("__words"))
     each = split.select(*others, F.posexplode(runs).alias(place, "__run")).select(*others, place, "__run.*").toDF(*others, place, *names)
     return each.filter(F.col(names[-1]).isNotNull()).withColumn("__hash", F.xxhash64(*names))
 
@@ -88,7 +92,7 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, key: str = "doc_id", te
     found = (_passages(hits, ["__key", "__text_hash"]).groupBy("__key", "__text_hash")
              .agg(F.sort_array(F.collect_list(passage)).alias("passages")).toDF("__k", "__h", "passages"))
     none = F.array().cast(found.schema["passages"].dataType)
-    counted = keyed.select("__key", "__text_hash", F.coalesce(F.regexp_count("__text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
+    counted = keyed.select("__key", "__text_hash", F.size(lower_words(F.coalesce("__text", F.lit("")))).cast("long").alias("n_words"))
     match = F.col("__key").eqNullSafe(F.col("__k")) & (F.col("__text_hash") == F.col("__h"))
     return counted.join(found, match, "left").select(F.col("__key").alias(key), "n_words", F.coalesce("passages", none).alias("passages"))
 
