@@ -16,17 +16,21 @@ from pyspark.sql import functions as F
 from ledgerline.operators.versions import is_delete
 
 SCD_ORDER = ("updated_at", "_ingest_ts", "cdc_extracted_at")
-# Surrogate keys pack the business key and the version ordinal of the row:
-# key * 2**20 + ordinal. Rows outside these bounds fail loudly rather than
-# risk a collision.
 ORDINAL_BITS = 20
-MAX_BUSINESS_KEY = 2 ** (63 - ORDINAL_BITS) - 1
+PACKED_KEYS = 2 ** (63 - ORDINAL_BITS)  # business keys from 0 below this are packed
 
 
 def _surrogate(key: Column, ordinal: Column) -> Column:
-    ok = key.between(0, MAX_BUSINESS_KEY) & (ordinal < 2 ** ORDINAL_BITS)
-    packed = key * F.lit(2 ** ORDINAL_BITS) + ordinal
-    return F.when(ok, packed).otherwise(F.raise_error(F.lit("surrogate key bounds exceeded")).cast("bigint"))
+    """A key for the ``ordinal``-th state of a business key, the same in every rerun.
+
+    Business keys from 0 to 2^43 with fewer than 2^20 states are packed with the
+    ordinal into a number from 0 up, so they never clash. All others get a
+    negative number from a 63-bit hash of both, of which ``n`` clash with a
+    chance of about n^2 / 2^64.
+    """
+    packed = key.between(0, PACKED_KEYS - 1) & (ordinal < 2 ** ORDINAL_BITS)
+    hashed = F.xxhash64(key, ordinal).bitwiseOR(F.lit(-2 ** 63))
+    return F.when(packed, F.shiftleft(key, ORDINAL_BITS) + ordinal).otherwise(hashed)
 
 
 def scd2(log: DataFrame, key: str, tracked: Sequence[str], surrogate: str) -> DataFrame:

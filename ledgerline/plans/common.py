@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.versions import VERSION_ORDER, DELETE_MARKERS, live_rows
+from ledgerline.session import new_work_dir, path_join
 from ledgerline.sources.tables import CHANGE_LOGS, read_table
 
 # Default identifiers of a quality run, used when a job is not given its own.
@@ -49,3 +50,13 @@ def with_variant_product(spark: SparkSession, data_dir: str, df: DataFrame,
 def money_sum(col: str) -> F.Column:
     """Sum of a DECIMAL(12,2) money column as DECIMAL(22,2); NULLs skipped."""
     return F.sum(F.col(col)).cast("decimal(22,2)")
+
+
+def store_table(df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``df`` as table ``name`` under ``out_dir`` (by default a new work folder); returns the stored table.
+
+    An existing table is never overwritten."""
+    spark = df.sparkSession
+    path = path_join(out_dir or new_work_dir(spark, name), name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

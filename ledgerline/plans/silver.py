@@ -270,6 +270,12 @@ def silver_shipment_result(spark: SparkSession, data_dir: str, dq_run_id: str =
     return _run("shipment", std, ("shipment_id",), rules, out, True, dq_run_id, run_ts)
 
 
+def stock_rules() -> list[Rule]:
+    """Checks of a stock level itself: negative quantities, and more reserved than on hand."""
+    return [Rule("DQ032", "RANGE", (F.col("on_hand_qty") < 0) | (F.col("reserved_qty") < 0)),
+            Rule("DQ035", "CONSISTENCY", F.col("reserved_qty") > F.col("on_hand_qty"))]
+
+
 def silver_inventory_result(spark: SparkSession, data_dir: str, dq_run_id: str = DEFAULT_DQ_RUN_ID,
                             run_ts: _dt.datetime = DEFAULT_RUN_TS) -> SilverResult:
     """Stock levels: latest live row per warehouse and variant, available
@@ -281,11 +287,7 @@ def silver_inventory_result(spark: SparkSession, data_dir: str, dq_run_id: str =
 
     def rules(df):
         df, ref = _ref_rule(df, variants, "product_variant_id", "product_variant_id", "DQ030")
-        return df, [
-            Rule("DQ032", "RANGE", (F.col("on_hand_qty") < 0) | (F.col("reserved_qty") < 0)),
-            Rule("DQ035", "CONSISTENCY", F.col("reserved_qty") > F.col("on_hand_qty")),
-            ref,
-        ]
+        return df, [*stock_rules(), ref]
 
     out = ["warehouse_id", "product_variant_id", "on_hand_qty", "reserved_qty", "available_qty",
            "last_updated_at", "updated_at"]
