@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.cdc import change_history as _change_history
+from ledgerline.operators.stored_tables import StoredTable, replace_where
 from ledgerline.operators.versions import current_state, is_delete
-from ledgerline.plans.common import live
+from ledgerline.plans.common import live, store_table
 from ledgerline.plans.sql_fragments import ENVELOPE, LIVE_ORDERS, SHOP_TABLES
 from ledgerline.sources.tables import (
     CHANGE_LOGS,
@@ -36,14 +37,27 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live order table replayed from the change log: latest version per
-    order, soft deletes hidden (they stay as tombstones in ``current_state``)."""
+def current_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The live order table replayed from the change log: latest version per order.
+
+    The state is stored under ``out_dir`` (by default a new work folder) with soft
+    deletes as tombstones, which readers of the returned table do not see."""
     log = read_table(spark, data_dir, CHANGE_LOGS["order"].table)
-    state = current_state(log, ["order_id"])
+    state = store_table(current_state(log, ["order_id"]), "current_orders", out_dir)
     return state.filter(~is_delete()).select(*source_columns(log))
 
 
+def reload_orders(table: StoredTable, fresh: DataFrame, month: _dt.date) -> DataFrame:
+    """Delete the stored orders of one month (UTC) and insert their current state from ``fresh``; returns the new table.
+
+    An order belongs to the month by its stored or its fresh date, so one that moved into or out of it is reloaded too.
+    The new table becomes visible at once when it is complete; running the reload again changes nothing."""
+    after = (month.replace(day=1) + _dt.timedelta(days=32)).replace(day=1)
+    start, end = (_dt.datetime(d.year, d.month, 1, tzinfo=_dt.timezone.utc) for d in (month, after))
+    inside = (F.col("order_date") >= F.lit(start)) & (F.col("order_date") < F.lit(end))
+    return table.replace(replace_where(table.read(), fresh, ["order_id"], inside))
+
+
 def change_history(spark: SparkSession, data_dir: str, run_id: str | None = "latest") -> DataFrame:
     """Customer changes captured by one run (default: the latest run present),
     in key and time order; ``run_id=None`` lists the whole log."""
