@@ -22,7 +22,7 @@ from ledgerline.operators.graph import closure
 from ledgerline.operators.quality import FAIL_FLAG
 from ledgerline.operators.scd2 import key_as_of, scd2
 from ledgerline.plans.common import live, money_sum, sales_lines
-from ledgerline.plans.landed import silver_review_result
+from ledgerline.plans.landed import silver_catalog_listing_result, silver_review_result
 from ledgerline.plans.silver import (
     SILVER_CUSTOMERS_SQL,
     silver_customer_result,
@@ -252,6 +252,34 @@ def customer_document(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "grand_total_amount:decimal(12,2)>").alias("orders"))
 
 
+def nested_products(products: DataFrame, variants: DataFrame, stock: DataFrame, listings: DataFrame, reviews: DataFrame) -> DataFrame:
+    """One document per product: its variants with their stock over all warehouses, their seller listings, and its rating.
+
+    Stock and reviews are summed up first. All children then meet their product in one shuffle. Listings of variants
+    that the product does not have are left out; lists are never NULL."""
+    in_stock = stock.groupBy("product_variant_id").agg(F.sum("available_qty").cast("bigint").alias("available_qty"))
+    rated = reviews.groupBy("product_id").agg(F.struct(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean")).alias("review"))
+    variant = F.struct("product_variant_id", "sku", "variant_name", "available_qty").alias("variant")
+    listing = F.struct("product_variant_id", "seller_id", "selling_price", "availability_status").alias("listing")
+    children = (variants.join(in_stock, "product_variant_id", "left").select("product_id", variant)
+                .unionByName(listings.select("product_id", listing), allowMissingColumns=True).unionByName(rated, allowMissingColumns=True))
+    gathered = children.filter("product_id is not null").groupBy("product_id").agg(
+        F.sort_array(F.collect_list("variant")).alias("variants"), F.sort_array(F.collect_list("listing")).alias("listings"), F.max("review").alias("review"))
+    own = F.filter("listings", lambda x: F.array_contains("variants.product_variant_id", x["product_variant_id"]))
+    doc = products.join(gathered.withColumn("listings", own), "product_id", "left")
+    empty = {c: F.coalesce(c, F.array().cast(gathered.schema[c].dataType)).alias(c) for c in ("variants", "listings")}
+    return doc.select("product_id", "product_name", "brand_id", "default_category_id", "is_active", *empty.values(),
+                      F.coalesce("review.n", F.lit(0)).cast("bigint").alias("review_count"), F.col("review.mean").alias("avg_rating"))
+
+
+def product_document(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One nested document per silver product, with variants, stock, listings and review score."""
+    return nested_products(
+        silver_product_result(spark, data_dir).accepted, silver_variant_result(spark, data_dir).accepted,
+        silver_inventory_result(spark, data_dir).accepted, silver_catalog_listing_result(spark, data_dir).accepted,
+        silver_review_result(spark, data_dir).accepted)
+
+
 # ---------------------------------------------------------- category tree
 
 def _live_categories(spark: SparkSession, data_dir: str) -> DataFrame:
