@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.session import path_join
@@ -20,6 +20,16 @@ from ledgerline.session import path_join
 OLD, NEW = "old", "new"
 
 
+def read_if_there(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """The Parquet files under ``path``; None when there are none yet."""
+    try:
+        return reader.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 class StoredTable:
     """A table in version folders under ``path``. One writer at a time."""
 
@@ -29,11 +39,8 @@ class StoredTable:
 
     def version(self) -> tuple[int, str] | None:
         """Number and folder of the current version; None before the first."""
-        try:
-            listed = self.spark.read.schema("number long, folder string").parquet(self._versions)
-        except AnalysisException as missing:
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
+        listed = read_if_there(self.spark.read.schema("number long, folder string"), self._versions)
+        if listed is None:
             return None
         newest = listed.agg(F.max(F.struct("number", "folder"))).first()[0]
         return tuple(newest) if newest else None

@@ -34,8 +34,8 @@ from ledgerline.operators.profile import (
     value_distribution,
 )
 from ledgerline.operators.quality import flag_reference, orphans
-from ledgerline.operators.versions import latest_per_key
-from ledgerline.plans.common import live, money_sum, sales_lines, with_variant_product
+from ledgerline.operators.versions import latest_per_key, split_versions
+from ledgerline.plans.common import live, money_sum, sales_lines, store_table, with_variant_product
 from ledgerline.plans.governance import REGION_STATES, region_of
 from ledgerline.plans.sql_fragments import (
     LIVE_ADDRESSES,
@@ -51,6 +51,7 @@ from ledgerline.plans.sql_fragments import (
     SALES_LINES,
     initcap_sql,
 )
+from ledgerline.session import new_work_dir
 from ledgerline.sources.tables import CHANGE_LOGS, EVENT_FEED, MARKET_DEMAND, WEATHER, read_table
 
 ORDER_MONEY = ("total_item_amount", "total_discount_amount", "total_tax_amount",
@@ -694,6 +695,28 @@ def drop_exact_duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame
 DROP_EXACT_DUPLICATE_EVENTS_SQL = "SELECT DISTINCT * FROM order_event_feed"
 
 
+CUSTOMER_RECORD = ("customer_id", "first_name", "last_name", "email", "phone_number", "status_code")
+
+
+def exact_duplicate_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The newest row of each repeated customer record of the raw log, and how many others it had (NULL equals NULL).
+
+    The kept rows and the others are stored as ``customers_kept`` and ``customers_duplicates`` under ``out_dir`` (by
+    default a new work folder)."""
+    folder = out_dir or new_work_dir(spark, "exact_duplicate_customers")
+    split = split_versions(read_table(spark, data_dir, CHANGE_LOGS["customer"].table), CUSTOMER_RECORD, ("updated_at", "_ingest_ts"), drop_null_keys=False)
+    kept, others = store_table(split.latest, "customers_kept", folder), store_table(split.superseded, "customers_duplicates", folder)
+    rows = kept.select(*CUSTOMER_RECORD, "updated_at", F.lit(0).alias("n")).unionByName(
+        others.select(*CUSTOMER_RECORD, F.lit(None).cast("timestamp").alias("updated_at"), F.lit(1).alias("n")))
+    return rows.groupBy(*CUSTOMER_RECORD).agg(F.max("updated_at").alias("updated_at"), F.sum("n").alias("duplicate_rows"))
+
+
+EXACT_DUPLICATE_CUSTOMERS_SQL = f"""
+SELECT {", ".join(CUSTOMER_RECORD)}, max(updated_at) AS updated_at, count(*) - 1 AS duplicate_rows
+FROM shop_customer GROUP BY {", ".join(CUSTOMER_RECORD)}
+"""
+
+
 # ---------------------------------------------------------- referential report
 
 # (child entity, child reference column, parent entity, parent key)

@@ -44,6 +44,8 @@ PRODUCT_EVENT_FEED = (
 
 FEEDS = {"reviews": REVIEW_FEED, "catalog": CATALOG_FEED, "product_events": PRODUCT_EVENT_FEED}
 
+TEXT = "text"  # any value: a string as it is, all else as JSON
+
 _MAP = "__json"
 
 
@@ -51,6 +53,8 @@ def _typed(raw: Column, kind: Column, dtype: str) -> Column:
     """The value of variant ``raw`` as ``dtype`` when its JSON type fits, else NULL."""
     if dtype == "string":
         return F.when(kind == "STRING", F.try_variant_get(raw, "$", "string"))
+    if dtype == TEXT:
+        return F.when(kind == "STRING", F.try_variant_get(raw, "$", "string")).when(kind != "VOID", F.to_json(raw))
     if dtype in ("bigint", "int"):
         return F.when(kind == "BIGINT", F.try_variant_get(raw, "$", dtype))
     if dtype == "double":

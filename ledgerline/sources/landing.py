@@ -60,6 +60,17 @@ def body_lines(lines: DataFrame) -> DataFrame:
         "source_file", "line_no", "arrived_at", F.split("line", "\t", -1).alias("fields"))
 
 
+def named_fields(lines: DataFrame) -> DataFrame:
+    """Body lines as ``fields``, a map from header name to text (NULL when missing or empty), with ``source_file`` and ``arrived_at``.
+
+    Of header columns with one name, the first counts; fields beyond the header are ignored."""
+    joined = body_lines(lines).join(file_headers(lines).drop("header_line"), "source_file")
+    value = lambda i: F.nullif(F.get("fields", i), F.lit(""))
+    named = F.transform("header", lambda name, i: F.struct(name.alias("name"), value(i).alias("value"), (F.array_position("header", name) == i + 1).alias("first")))
+    firsts = F.transform(F.filter(named, lambda x: x["first"]), lambda x: F.struct(x["name"], x["value"]))
+    return joined.select("source_file", "arrived_at", F.map_from_entries(firsts).alias("fields"))
+
+
 def field_by_name(name: str) -> Column:
     """The field under header name ``name`` (NULL when absent or empty)."""
     idx = F.array_position(F.col("header"), F.lit(name))

@@ -27,8 +27,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.functions.text import upper_code
 from ledgerline.plans.landed import ORDER_BRONZE_COLUMNS, ORDER_FILE_SUFFIX, ORDER_FILES_PREFIX, parse_order_files
-from ledgerline.session import path_join
-from ledgerline.sources.feeds import parse_feed
+from ledgerline.session import new_work_dir, path_join
+from ledgerline.sources.feeds import FEEDS, parse_feed
 from ledgerline.sources.landing import ORDER_FILE_COLUMNS, ORDER_TS_FORMAT, bind_by_header, landing_files
 from ledgerline.sources.tables import EVENT_FEED, LANDING_LINES, table_path
 
@@ -45,7 +45,8 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int |
     return reader.parquet(path.removesuffix("parquet") + "{parquet}")
 
 
-def _start(writer, trigger: str) -> StreamingQuery:
+def start(writer, trigger: str) -> StreamingQuery:
+    """Start a stream that drains what is there, or runs at an interval."""
     if trigger == AVAILABLE_NOW:
         writer = writer.trigger(availableNow=True)
     else:
@@ -62,29 +63,33 @@ def run(query: StreamingQuery, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
     return query
 
 
-def _batch_folder(root: str, batch_id: int) -> str:
+def batch_folder(root: str, batch_id: int) -> str:
+    """A batch's own part of a stored table; a batch that runs again replaces it."""
     return path_join(root, f"batch_id={batch_id}")
 
 
 # ------------------------------------------------------------- order files
 
-def _bindable_lines(batch: DataFrame, batch_id: int, state_dir: str) -> DataFrame:
-    """Order file lines to bind in this batch: its own and those that waited for
-    their header, with the headers of all files seen so far (one line per file).
+def bindable_lines(batch: DataFrame, batch_id: int, state_dir: str) -> DataFrame:
+    """Order file lines to bind in this batch, with the headers of their files (one line per file).
 
-    Lines whose header is still missing are stored for the next batch. Each batch
-    writes only its own folders and reads earlier ones, so it can be replayed.
+    Lines whose header has not come yet are stored for the next batch. Earlier headers are read only for lines that came
+    after theirs. Each batch writes only its own folders and reads earlier ones, so it can be replayed.
     """
     spark = batch.sparkSession
     files = landing_files(batch, ORDER_FILES_PREFIX, ORDER_FILE_SUFFIX)
     headers, waiting = path_join(state_dir, "headers"), path_join(state_dir, "waiting")
-    files.filter("line_no = 1").write.mode("overwrite").parquet(_batch_folder(headers, batch_id))
-    known = spark.read.parquet(headers).filter(F.col("batch_id") <= batch_id).select(*files.columns)
+    files.filter("line_no = 1").write.mode("overwrite").parquet(batch_folder(headers, batch_id))
+    known = spark.read.parquet(batch_folder(headers, batch_id))
     body = files.filter("line_no > 1")
     if batch_id > 0:
-        body = body.unionByName(spark.read.parquet(_batch_folder(waiting, batch_id - 1)))
-    (body.join(known, "source_file", "left_anti").select(*files.columns)
-     .write.mode("overwrite").parquet(_batch_folder(waiting, batch_id)))
+        body = body.unionByName(spark.read.parquet(batch_folder(waiting, batch_id - 1)))
+    late = body.join(known, "source_file", "left_anti").select(*files.columns)
+    if batch_id > 0 and not late.isEmpty():
+        earlier = spark.read.parquet(headers).filter(F.col("batch_id") < batch_id).join(late, "source_file", "left_semi").select(*files.columns)
+        late = late.join(earlier, "source_file", "left_anti").select(*files.columns)
+        known = known.unionByName(earlier)
+    late.write.mode("overwrite").parquet(batch_folder(waiting, batch_id))
     return known.unionByName(body)
 
 
@@ -98,15 +103,15 @@ def order_files_to_bronze(lines: DataFrame, bronze_dir: str, checkpoint: str,
     ``mergeSchema`` see the table widen and older rows read NULL.
     """
     def load(batch: DataFrame, batch_id: int) -> None:
-        lines = _bindable_lines(batch, batch_id, path_join(checkpoint, "files"))
+        lines = bindable_lines(batch, batch_id, path_join(checkpoint, "files"))
         parsed = parse_order_files(lines, _dt.datetime.now(_dt.timezone.utc))
         widened = (F.col("line_no") == 1) & F.array_contains(F.split("line", "\t"), "discount")
         keep = ORDER_FILE_COLUMNS if lines.filter(widened).isEmpty() else ORDER_BRONZE_COLUMNS
         parsed.select(*keep, "_rescued_data", "_source_file", "_ingest_ts", "bronze_load_date") \
-              .write.mode("overwrite").parquet(_batch_folder(bronze_dir, batch_id))
+              .write.mode("overwrite").parquet(batch_folder(bronze_dir, batch_id))
 
     writer = lines.writeStream.foreachBatch(load).option("checkpointLocation", path_join(checkpoint, "stream"))
-    return _start(writer, trigger)
+    return start(writer, trigger)
 
 
 def read_bronze_orders(spark: SparkSession, bronze_dir: str) -> DataFrame:
@@ -135,7 +140,7 @@ def placed_orders_to_files(lines: DataFrame, out_dir: str, checkpoint: str,
     """Append the PLACED orders of new order files, with the derived order
     amount, to a Parquet folder; each file's rows are written once."""
     def load(batch: DataFrame, batch_id: int) -> None:
-        lines = _bindable_lines(batch, batch_id, path_join(checkpoint, "files"))
+        lines = bindable_lines(batch, batch_id, path_join(checkpoint, "files"))
         rows = bind_by_header(lines, ("order_id", "customer_id", "product_id", "order_ts", "order_status",
                                       "quantity", "unit_price", "city"))
         placed = rows.filter(F.col("order_status") == F.lit("PLACED")).select(
@@ -146,10 +151,10 @@ def placed_orders_to_files(lines: DataFrame, out_dir: str, checkpoint: str,
         placed.withColumn("order_amount", (F.col("quantity") * F.col("unit_price")).cast("double")) \
               .select("order_id", "customer_id", "product_id", "order_ts", "quantity", "unit_price",
                       "order_amount", "city") \
-              .write.mode("overwrite").parquet(_batch_folder(out_dir, batch_id))
+              .write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
 
     writer = lines.writeStream.foreachBatch(load).option("checkpointLocation", path_join(checkpoint, "stream"))
-    return _start(writer, trigger)
+    return start(writer, trigger)
 
 
 def counts_complete(stream: DataFrame, key: str, out_dir: str, checkpoint: str,
@@ -163,7 +168,7 @@ def counts_complete(stream: DataFrame, key: str, out_dir: str, checkpoint: str,
         batch.write.mode("overwrite").parquet(path_join(out_dir, f"version={batch_id}"))
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(store).option("checkpointLocation", checkpoint)
-    return _start(writer, trigger)
+    return start(writer, trigger)
 
 
 def read_latest_version(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -180,10 +185,10 @@ def counts_update(stream: DataFrame, key: str, out_dir: str, checkpoint: str,
     counts = stream.groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(out_dir, batch_id))
+        batch.write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
 
     writer = counts.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
-    return _start(writer, trigger)
+    return start(writer, trigger)
 
 
 def read_updates(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFrame:
@@ -196,16 +201,18 @@ def read_updates(spark: SparkSession, out_dir: str, keys: list[str]) -> DataFram
 
 # -------------------------------------------------------------- JSON feeds
 
-def feed_to_bronze(lines: DataFrame, feed: str, bronze_dir: str, checkpoint: str,
-                   trigger: str = AVAILABLE_NOW) -> StreamingQuery:
-    """Incrementally load a JSON feed into a bronze Parquet table with a frozen
-    schema and rescued data; each file is loaded once (the file sink's commit
-    log makes a replayed batch idempotent)."""
+def feed_to_table(lines: DataFrame, feed: str, table: str, checkpoint: str, path: str | None = None,
+                  trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+    """Append a JSON feed to a named bronze table with a frozen schema and rescued data.
+
+    The table is created when it is missing, at ``path`` if given. Each file is loaded once (the file sink's commit log
+    makes a replayed batch idempotent)."""
     parsed = parse_feed(lines, feed).withColumns({
         "_ingest_ts": F.current_timestamp(), "bronze_load_date": F.current_date()})
-    writer = (parsed.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).option("path", bronze_dir))
-    return _start(writer, trigger)
+    writer = parsed.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    writer = writer.option("path", path) if path else writer
+    writer = writer.trigger(availableNow=True) if trigger == AVAILABLE_NOW else writer.trigger(processingTime=trigger)
+    return writer.toTable(table)
 
 
 # ------------------------------------------------------------- event feed
@@ -230,10 +237,10 @@ def first_arrivals(events: DataFrame, out_dir: str, checkpoint: str, trigger: st
               .select("event_id", *[F.col(f"__f.{c}").alias(c) for c in EVENT_DEDUP_COLUMNS if c != "event_id"]))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(out_dir, batch_id))
+        batch.write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
 
     writer = firsts.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
-    return _start(writer, trigger)
+    return start(writer, trigger)
 
 
 def events_without_id(events: DataFrame, quarantine_dir: str, checkpoint: str,
@@ -241,7 +248,7 @@ def events_without_id(events: DataFrame, quarantine_dir: str, checkpoint: str,
     """Append the events that have no id to a quarantine folder."""
     writer = (events.filter(F.col("event_id").isNull()).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", quarantine_dir))
-    return _start(writer, trigger)
+    return start(writer, trigger)
 
 
 def hourly_event_counts(events: DataFrame, out_dir: str, checkpoint: str, lateness: str = "6 hours",
@@ -258,17 +265,15 @@ def hourly_event_counts(events: DataFrame, out_dir: str, checkpoint: str, latene
                        "event_type", "event_count"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_folder(out_dir, batch_id))
+        batch.write.mode("overwrite").parquet(batch_folder(out_dir, batch_id))
 
     writer = counted.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
-    return _start(writer, trigger)
+    return start(writer, trigger)
 
 
 # ------------------------------------------------ jobs over the stored tables
 
 def _dirs(spark: SparkSession, job: str) -> Callable[[str], str]:
-    from ledgerline.session import new_work_dir
-
     root = new_work_dir(spark, job)
     return lambda name: path_join(root, name)
 
@@ -313,11 +318,11 @@ def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed_job(spark: SparkSession, data_dir: str, feed: str, job: str) -> DataFrame:
-    from ledgerline.sources.feeds import FEEDS
-
-    d = _dirs(spark, job)
-    run(feed_to_bronze(table_stream(spark, data_dir, LANDING_LINES), feed, d("bronze"), d("ckpt")))
-    return spark.read.parquet(d("bronze")).select(*[n for n, _ in FEEDS[feed]], "_rescued_data", "_source_file")
+    """Drain the feed into a named table of its own."""
+    folder = new_work_dir(spark, job)
+    table = f"{job}_{folder.rsplit('/', 1)[-1]}"
+    run(feed_to_table(table_stream(spark, data_dir, LANDING_LINES), feed, table, path_join(folder, "ckpt"), path_join(folder, "bronze")))
+    return spark.table(table).select(*[n for n, _ in FEEDS[feed]], "_rescued_data", "_source_file")
 
 
 def ingest_review_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import pandas as pd
 TABLES = (
     "shop_category", "shop_customer", "shop_address", "shop_product", "shop_variant", "shop_inventory",
     "shop_order", "shop_order_item", "shop_payment", "shop_shipment", "order_event_feed", "landing_line",
-    "weather_daily", "market_demand",
+    "weather_daily", "market_demand", "job_audit",
 )
 
 
