@@ -34,7 +34,7 @@ from ledgerline.plans.silver import (
     silver_shipment_result,
     silver_variant_result,
 )
-from ledgerline.plans.sql_fragments import LIVE_ORDER_ITEMS, LIVE_ORDERS, LIVE_SHIPMENTS
+from ledgerline.plans.sql_fragments import LIVE_ORDER_ITEMS, LIVE_ORDERS, LIVE_PAYMENTS, LIVE_SHIPMENTS, SALES_LINES
 from ledgerline.sources.tables import CHANGE_LOGS, read_table
 
 # Children of one parent are gathered in slices of this many child ids
@@ -344,3 +344,18 @@ SELECT c.customer_id, c.full_name, c.status_code, coalesce(o.n, 0) AS order_coun
        coalesce(o.s, 0) AS total_spend, o.f AS first_order_at, o.l AS last_order_at
 FROM c LEFT JOIN o ON c.customer_id = o.customer_id
 """
+
+# The sales fact without its dimension keys.
+SALES_FACT_LINES_SQL = f"SELECT order_item_id, order_id, order_date, quantity, line_total_amount FROM {SALES_LINES} x"
+
+ORDER_TRACKING_DOCUMENT_SQL = f"""
+WITH l AS (SELECT order_id, list({{'order_item_id': order_item_id, 'product_variant_id': product_variant_id, 'quantity': quantity,
+                                  'line_total_amount': line_total_amount}} ORDER BY order_item_id) AS lines FROM {LIVE_ORDER_ITEMS} x GROUP BY order_id),
+p AS (SELECT order_id, list({{'payment_id': payment_id, 'payment_status_code': upper(trim(payment_status_code)), 'amount': amount,
+                             'payment_date': payment_date}} ORDER BY payment_id) AS payments FROM {LIVE_PAYMENTS} x GROUP BY order_id),
+s AS (SELECT order_id, list({{'shipment_id': shipment_id, 'shipment_status_code': upper(trim(shipment_status_code)), 'shipped_date': shipped_date,
+                             'delivered_date': delivered_date}} ORDER BY shipment_id) AS shipments FROM {LIVE_SHIPMENTS} x GROUP BY order_id)
+SELECT o.order_id, o.customer_id, o.order_date, upper(trim(o.order_status_code)) AS order_status_code, o.grand_total_amount,
+       coalesce(lines, []) AS lines, coalesce(payments, []) AS payments, coalesce(shipments, []) AS shipments
+FROM {LIVE_ORDERS} o LEFT JOIN l ON o.order_id = l.order_id LEFT JOIN p ON o.order_id = p.order_id LEFT JOIN s ON o.order_id = s.order_id
+"""

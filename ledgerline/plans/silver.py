@@ -29,7 +29,7 @@ from ledgerline.operators.quality import (
 )
 from ledgerline.operators.versions import is_delete, live_keys, split_versions
 from ledgerline.plans.common import DEFAULT_DQ_RUN_ID
-from ledgerline.plans.sql_fragments import live_sql
+from ledgerline.plans.sql_fragments import LIVE_CUSTOMERS, LIVE_ORDERS, LIVE_VARIANTS, initcap_sql, live_sql
 from ledgerline.session import new_work_dir, path_join
 from ledgerline.sources.tables import CHANGE_LOGS, EVENT_FEED, read_table
 
@@ -419,3 +419,60 @@ SELECT customer_id, first_name, last_name, concat_ws(' ', first_name, last_name)
 FROM {live_sql(STANDARDIZED_CUSTOMERS, "customer_id")} x
 WHERE first_name IS NOT NULL AND email IS NOT NULL AND status_code IS NOT NULL
 """
+
+
+def _accepted_sql(columns: str, table: str, keys: str, complete: str = "", conditions: str = "") -> str:
+    """Live rows of ``table`` whose ``complete`` columns are set and that fail no other condition (NULL fails none)."""
+    tests = [f"{c.strip()} IS NOT NULL" for c in complete.split(",") if c.strip()] + [f"coalesce({c.strip()}, true)" for c in conditions.split(";") if c.strip()]
+    return f"SELECT {columns} FROM {live_sql(table, keys)} x" + (f" WHERE {' AND '.join(tests)}" if tests else "")
+
+
+def _standardized(table: str, **codes: str) -> str:
+    return f"(SELECT * REPLACE ({', '.join(f'{sql} AS {c}' for c, sql in codes.items())}) FROM {table})"
+
+
+KNOWN_ORDER, KNOWN_VARIANT = (f"order_id IN (SELECT order_id FROM {LIVE_ORDERS} o)", f"product_variant_id IN (SELECT product_variant_id FROM {LIVE_VARIANTS} v)")
+
+SILVER_ADDRESSES_SQL = _accepted_sql(
+    "customer_address_id, customer_id, address_line1, address_line2, landmark, city, state, postal_code, country_code, address_type_code, is_default, updated_at",
+    _standardized("shop_address", city=initcap_sql("trim(city)"), country_code="upper(trim(country_code))"), "customer_address_id")
+
+SILVER_PRODUCTS_SQL = _accepted_sql("product_id, product_name, brand_id, default_category_id, short_description, is_active, updated_at",
+                                    "shop_product", "product_id", "product_id, product_name, brand_id, default_category_id")
+
+SILVER_VARIANTS_SQL = _accepted_sql("product_variant_id, product_id, sku, variant_name, is_active, updated_at",
+                                    "shop_variant", "product_variant_id", "product_variant_id, product_id, sku, variant_name")
+
+SILVER_ORDERS_SQL = _accepted_sql(
+    f"""order_id, customer_id, order_date, order_status_code, order_channel_code, currency_code, billing_address_id, shipping_address_id,
+    {", ".join(MONEY_ORDER)}, total_item_amount - total_discount_amount + total_tax_amount + total_shipping_amount AS expected_grand_total, updated_at""",
+    _standardized("shop_order", order_status_code="upper(trim(order_status_code))"), "order_id", "order_id, customer_id, order_date, order_status_code",
+    "; ".join([*(f"{c} >= 0" for c in MONEY_ORDER), f"customer_id IN (SELECT customer_id FROM {LIVE_CUSTOMERS} c)",
+               "abs(grand_total_amount - (total_item_amount - total_discount_amount + total_tax_amount + total_shipping_amount)) <= 0.01"]))
+
+SILVER_ORDER_ITEMS_SQL = _accepted_sql(
+    f"order_item_id, order_id, product_variant_id, quantity, {', '.join(MONEY_LINE)}, updated_at", "shop_order_item", "order_item_id",
+    "order_item_id, order_id, product_variant_id, quantity, line_total_amount",
+    "; ".join(["quantity > 0", *(f"{c} >= 0" for c in MONEY_LINE), KNOWN_ORDER, KNOWN_VARIANT]))
+
+SILVER_PAYMENTS_SQL = _accepted_sql(
+    "payment_id, order_id, payment_method_code, payment_status_code, amount, currency_code, transaction_reference, payment_date, updated_at",
+    _standardized("shop_payment", payment_status_code="upper(trim(payment_status_code))"), "payment_id",
+    "payment_id, order_id, payment_method_code, amount, payment_status_code", f"amount >= 0; {KNOWN_ORDER}")
+
+SILVER_SHIPMENTS_SQL = _accepted_sql(
+    "shipment_id, order_id, warehouse_id, carrier_name, shipment_status_code, tracking_number, shipped_date, delivered_date, updated_at",
+    _standardized("shop_shipment", shipment_status_code="upper(trim(shipment_status_code))"), "shipment_id", "order_id", KNOWN_ORDER)
+
+SILVER_INVENTORY_SQL = _accepted_sql(
+    "warehouse_id, product_variant_id, on_hand_qty, reserved_qty, on_hand_qty - reserved_qty AS available_qty, last_updated_at, updated_at",
+    "shop_inventory", "warehouse_id, product_variant_id", "", f"on_hand_qty >= 0; reserved_qty >= 0; reserved_qty <= on_hand_qty; {KNOWN_VARIANT}")
+
+SILVER_ORDER_EVENTS_SQL = f"""
+SELECT * EXCLUDE (_rescued_data, newest) FROM (
+    SELECT * REPLACE ({initcap_sql("trim(city)")} AS city, upper(trim(event_status)) AS event_status), row_number() OVER (
+        PARTITION BY event_id ORDER BY event_timestamp DESC NULLS LAST, _ingest_ts DESC NULLS LAST, _source_file DESC) AS newest
+    FROM order_event_feed
+    WHERE event_id IS NOT NULL AND _ingest_ts IS NOT NULL AND bronze_load_date IS NOT NULL AND _source_file IS NOT NULL AND _rescued_data IS NULL) x
+WHERE newest = 1
+"""

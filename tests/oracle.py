@@ -50,7 +50,7 @@ def _norm(v):
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple(_norm(x) for x in v.values())  # a struct, as a row
     return v
 
 
