@@ -52,11 +52,21 @@ def money_sum(col: str) -> F.Column:
     return F.sum(F.col(col)).cast("decimal(22,2)")
 
 
-def store_table(df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
+def store_table(df: DataFrame, name: str, out_dir: str | None = None, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as table ``name`` under ``out_dir`` (by default a new work folder); returns the stored table.
 
-    An existing table is never overwritten."""
+    An existing table is refused, unless ``mode`` says otherwise."""
     spark = df.sparkSession
     path = path_join(out_dir or new_work_dir(spark, name), name)
-    df.write.parquet(path)
+    df.write.mode(mode).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def store_split(df: DataFrame, name: str, flag: str, out_dir: str | None = None) -> DataFrame:
+    """Store ``df`` under ``out_dir`` as table ``name`` with a part for each value of ``flag``; returns all of it.
+
+    The parts are tables of their own: ``<name>/<flag>=N`` can be handed on without the rest."""
+    spark = df.sparkSession
+    path = path_join(out_dir or new_work_dir(spark, name), name)
+    df.write.partitionBy(flag).parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -23,31 +23,33 @@ from ledgerline.functions.masks import (
 from ledgerline.operators.graph import closure
 from ledgerline.plans.audit import volume_anomalies
 from ledgerline.plans.common import live, money_sum
-from ledgerline.plans.landed import header_drift, order_file_lines
+from ledgerline.plans.landed import header_drift, order_file_lines, pending_layouts
+from ledgerline.plans.schema_versions import add_pending_versions, feed_schema_versions, latest_versions
 from ledgerline.session import ensure_checkpoint_dir
-from ledgerline.sources.feeds import FEEDS
 from ledgerline.sources.tables import LANDING_LINES, read_table
 
 # ------------------------------------------------------------ masked views
 
 
 def masked_customers(spark: SparkSession, data_dir: str, groups: Sequence[str] = ("analysts",)) -> DataFrame:
-    """Live customers with e-mail and phone masked unless a group sees clear text."""
-    customers = live(spark, data_dir, "customer",
-                     ["first_name", "last_name", "email", "phone_number", "status_code"])
-    if sees_clear_text(groups):
-        return customers
-    return customers.withColumns({"email": mask_email("email"), "phone_number": mask_phone("phone_number")})
+    """Live customers as a reader's groups may see them (see ``protected_views``)."""
+    return spark.table(protected_views(spark, data_dir, groups)["customer"])
 
 
-def masked_addresses(spark: SparkSession, data_dir: str, groups: Sequence[str] = ("analysts",)) -> DataFrame:
-    """Live addresses with the street lines replaced by 'MASKED_ADDRESS' (also
-    for NULL) unless a group sees clear text."""
-    addresses = live(spark, data_dir, "address", ["customer_id", "address_line1", "address_line2", "city",
-                                                  "state", "postal_code", "country_code"])
-    if sees_clear_text(groups):
-        return addresses
-    return addresses.withColumns({"address_line1": F.lit(MASKED_ADDRESS), "address_line2": F.lit(MASKED_ADDRESS)})
+def protected_views(spark: SparkSession, data_dir: str, groups: Sequence[str], prefix: str = "protected_") -> dict[str, str]:
+    """Create views of live customers and addresses for a reader; returns their names.
+
+    Unless one of the groups sees clear text, e-mails and phone numbers are masked, and street lines read
+    'MASKED_ADDRESS', also where there is none."""
+    customers = live(spark, data_dir, "customer", ["first_name", "last_name", "email", "phone_number", "status_code"])
+    addresses = live(spark, data_dir, "address", ["customer_id", "address_line1", "address_line2", "city", "state", "postal_code", "country_code"])
+    if not sees_clear_text(groups):
+        customers = customers.withColumns({"email": mask_email("email"), "phone_number": mask_phone("phone_number")})
+        addresses = addresses.withColumns({c: F.lit(MASKED_ADDRESS) for c in ("address_line1", "address_line2")})
+    views = {"customer": f"{prefix}customer", "address": f"{prefix}address"}
+    customers.createOrReplaceTempView(views["customer"])
+    addresses.createOrReplaceTempView(views["address"])
+    return views
 
 
 # ------------------------------------------------------ row-level security
@@ -167,49 +169,9 @@ def lineage_closure(spark: SparkSession, data_dir: str, dataset: str = "gold_pro
 
 # ---------------------------------------------------------- schema registry
 
-SCHEMA_REGISTRY_SCHEMA = ("dataset_name string, version_no int, schema_json string, "
-                          "approval_status string, change_note string")
-
-
-def feed_schema_versions(spark: SparkSession) -> DataFrame:
-    """Approved version 1 of each feed's frozen schema."""
-    rows = []
-    for feed, fields in FEEDS.items():
-        schema_json = "[" + ",".join(f'{{"name":"{n}","type":"{t}"}}' for n, t in fields) + "]"
-        rows.append((feed, 1, schema_json, "APPROVED", "frozen feed schema"))
-    orders = "[" + ",".join(f'{{"name":"{n}","type":"string"}}' for n in
-                            ("order_id", "customer_id", "product_id", "order_ts", "order_status", "quantity",
-                             "unit_price", "payment_method", "city")) + "]"
-    rows.append(("orders_tsv", 1, orders, "APPROVED", "approved order file layout"))
-    return spark.createDataFrame(rows, SCHEMA_REGISTRY_SCHEMA)
-
-
-def add_pending_versions(registry: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Append candidate layouts not yet registered as PENDING versions
-    numbered after each dataset's highest version."""
-    new = candidates.join(registry.select("dataset_name", "schema_json"), ["dataset_name", "schema_json"],
-                          "left_anti")
-    top = registry.groupBy("dataset_name").agg(F.max("version_no").alias("__top"))
-    numbered = (new.join(top, "dataset_name", "left")
-                .withColumn("__rank", F.dense_rank().over(
-                    Window.partitionBy("dataset_name").orderBy("schema_json")))
-                .select("dataset_name", (F.coalesce("__top", F.lit(0)) + F.col("__rank")).cast("int").alias("version_no"),
-                        "schema_json", F.lit("PENDING").alias("approval_status"), "change_note"))
-    return registry.unionByName(numbered)
-
-
-def latest_versions(registry: DataFrame) -> DataFrame:
-    """Per dataset: the highest version and the highest APPROVED version."""
-    return registry.groupBy("dataset_name").agg(
-        F.max("version_no").alias("latest_version"),
-        F.max(F.when(F.col("approval_status") == "APPROVED", F.col("version_no"))).alias("latest_approved_version"))
-
-
 def schema_version_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema versions per dataset after registering drifted order-file
     layouts as PENDING, with each dataset's latest and latest approved version."""
-    from ledgerline.plans.landed import pending_layouts
-
     registry = add_pending_versions(feed_schema_versions(spark),
                                     pending_layouts(header_drift(order_file_lines(spark, data_dir))))
     return registry.join(latest_versions(registry), "dataset_name").orderBy("dataset_name", "version_no")

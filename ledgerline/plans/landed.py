@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import upper_code
 from ledgerline.operators.quality import Rule, apply_rules, completeness, flag_reference, quarantine, rule_metrics
+from ledgerline.operators.stored_tables import StoredTable
 from ledgerline.operators.versions import split_versions
-from ledgerline.plans.common import DEFAULT_DQ_RUN_ID, live, sales_lines
+from ledgerline.plans.common import DEFAULT_DQ_RUN_ID, live, sales_lines, store_table
+from ledgerline.plans.schema_versions import register_versions
 from ledgerline.plans.silver import DEFAULT_RUN_TS, SilverResult, stored
 from ledgerline.session import ensure_checkpoint_dir, new_work_dir, path_join
 from ledgerline.sources.feeds import parse_feed
@@ -44,17 +46,14 @@ def order_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- order files
 
-def read_order_files_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed order files read with the fixed layout; files whose header
-    differs are rejected whole instead of binding columns by position."""
-    rows, _ = bind_by_position(order_file_lines(spark, data_dir), ORDER_FILE_COLUMNS, APPROVED_ORDER_HEADER)
-    return rows
-
+def read_order_files_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Landed order files read with the fixed layout.
 
-def rejected_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order files refused by the fixed-layout snapshot, with their header line."""
-    _, rejected = bind_by_position(order_file_lines(spark, data_dir), ORDER_FILE_COLUMNS, APPROVED_ORDER_HEADER)
-    return rejected
+    Files whose header differs are rejected whole instead of binding columns by position; they are listed with their
+    header in ``rejected_order_files`` under ``out_dir`` (by default a new work folder)."""
+    rows, rejected = bind_by_position(order_file_lines(spark, data_dir), ORDER_FILE_COLUMNS, APPROVED_ORDER_HEADER)
+    store_table(rejected, "rejected_order_files", out_dir)
+    return rows
 
 
 ORDER_BRONZE_COLUMNS = (*ORDER_FILE_COLUMNS, "discount")
@@ -126,9 +125,15 @@ def header_drift(lines: DataFrame, approved=ORDER_FILE_COLUMNS) -> DataFrame:
          .otherwise(F.lit("SAME")))
 
 
-def tsv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Schema drift of the landed order files against the approved layout."""
-    return header_drift(order_file_lines(spark, data_dir))
+def tsv_header_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Schema drift of the landed order files against the approved layout.
+
+    Each new layout is stored once, as a PENDING version in ``schema_versions`` under ``out_dir`` (by default a new work
+    folder)."""
+    drift = header_drift(order_file_lines(spark, data_dir))
+    registry = StoredTable(spark, path_join(out_dir or new_work_dir(spark, "tsv_header_drift"), "schema_versions"))
+    register_versions(registry, pending_layouts(drift))
+    return drift
 
 
 def pending_layouts(drift: DataFrame, dataset: str = "orders_tsv") -> DataFrame:

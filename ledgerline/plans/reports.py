@@ -35,7 +35,7 @@ from ledgerline.operators.profile import (
 )
 from ledgerline.operators.quality import flag_reference, orphans
 from ledgerline.operators.versions import latest_per_key, split_versions
-from ledgerline.plans.common import live, money_sum, sales_lines, store_table, with_variant_product
+from ledgerline.plans.common import live, money_sum, sales_lines, store_split, store_table, with_variant_product
 from ledgerline.plans.governance import REGION_STATES, region_of
 from ledgerline.plans.sql_fragments import (
     LIVE_ADDRESSES,
@@ -501,8 +501,11 @@ LEFT JOIN {LIVE_VARIANTS} v ON i.product_variant_id = v.product_variant_id
 
 # ------------------------------------------------------------- row-level checks
 
-def customer_field_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Y/N validity of live customers' e-mail pattern, phone length and mandatory fields."""
+def customer_field_checks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Y/N validity of live customers' e-mail pattern, phone length and mandatory fields.
+
+    Under ``out_dir`` (by default a new work folder) the exceptions, with any N, and the clean rows are stored apart, as
+    ``customer_field_checks/all_valid=N`` and ``=Y``."""
     customers = live(spark, data_dir, "customer", ["first_name", "email", "phone_number"])
     email_ok = F.trim(F.col("email")).rlike(r"^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}$")
     phone_ok = F.length(digits_only("phone_number")).between(10, 11)
@@ -512,12 +515,7 @@ def customer_field_checks(spark: SparkSession, data_dir: str) -> DataFrame:
                            yes_no(mandatory).alias("mandatory_fields_valid"))
     all_ok = ((F.col("email_valid") == "Y") & (F.col("phone_valid") == "Y")
               & (F.col("mandatory_fields_valid") == "Y"))
-    return out.withColumn("all_valid", yes_no(all_ok))
-
-
-def split_exceptions(checked: DataFrame, flag: str = "all_valid") -> tuple[DataFrame, DataFrame]:
-    """(exceptions: rows with any 'N', clean: rows with all 'Y')."""
-    return checked.filter(F.col(flag) == "N"), checked.filter(F.col(flag) == "Y")
+    return store_split(out.withColumn("all_valid", yes_no(all_ok)), "customer_field_checks", "all_valid", out_dir)
 
 
 CUSTOMER_FIELD_CHECKS_SQL = f"""

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators.stored_tables import StoredTable, read_if_there
 from ledgerline.plans.common import store_table
-from ledgerline.plans.governance import add_pending_versions, feed_schema_versions
+from ledgerline.plans.schema_versions import register_versions
 from ledgerline.session import new_work_dir, path_join
 from ledgerline.sources.feeds import FEEDS, TEXT, feed_lines, parse_json_lines
 from ledgerline.sources.landing import ORDER_FILE_COLUMNS, named_fields, order_file_casts
@@ -142,11 +142,7 @@ def register_changes(registry: StoredTable, changes: DataFrame) -> DataFrame:
     found = (changes.groupBy(dataset.alias("dataset_name"))
              .agg(F.to_json(F.array_sort(F.collect_list(now))).alias("schema_json"), F.array_join(F.array_sort(F.collect_list(notes)), ", ").alias("change_note"))
              .filter("change_note <> ''"))
-    known = registry.read() if registry.exists() else feed_schema_versions(changes.sparkSession)
-    updated = add_pending_versions(known, found)
-    if registry.exists() and updated.count() == known.count():
-        return known
-    return registry.replace(updated)
+    return register_versions(registry, found)
 
 
 def evolving_feed_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None, table_prefix: str | None = None) -> DataFrame:
