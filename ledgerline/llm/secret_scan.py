@@ -1,11 +1,13 @@
 """Finds credentials in texts: fixed patterns, and an assignment-aware lexer.
 
-The lexer reads source and configuration syntax (``name = "x"``, ``name: x``,
-``"name": "x"``, ``name => x``, ``export NAME=x``) into pairs of a name and a
-literal. A name that is assigned another name stands for that name's literal.
-A literal is scored by how sensitive the names are that it reaches, and by how
-much it looks like a generated value; so a key is found under any layout and
-also where only a neutral name holds it.
+The lexer splits source code and configuration into names, literals and signs,
+and reads them as pairs of a name and a value, whatever the syntax: ``name = "x"``,
+``name: str = "x"``, ``"name": "x"``, ``table["name"] = "x"``, ``name => x``,
+``export NAME=x``. A name whose value is another name stands for that name's
+literals, wherever in the text they are. A literal is scored by how sensitive
+the names are that hold it, and by how much it looks generated; so a key is found
+under any layout, and also where only a neutral name holds it. Comments are read
+like code: a secret that was commented out is still one.
 """
 
 from __future__ import annotations
@@ -25,48 +27,100 @@ ASSIGN_WORDS = ("passw", "secret", "token", "api")  # one of these is in every t
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")  # whole runs of 24 or more
 
-PAIR = re.compile(r"""(?<![\w$.-])([A-Za-z_$][\w$.-]*+)["'\]]?[ \t]*+(?::=|=>|[:=])[ \t]*+"""
-                  r"""("(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'|[^\s"',;(){}\[\]]++)""")
+TOKEN = re.compile(r"""
+    (?P<text>\"{3}(?:[^\\]|\\.)*?\"{3} | '{3}(?:[^\\]|\\.)*?'{3} | "(?:[^"\\\n]|\\.)*+" | (?<!\w)'(?:[^'\\\n]|\\.)*+' | `(?:[^`\\\n]|\\.)*+`)
+  | (?P<assign>:=|=>|=(?![=~])|:(?!:))
+  | (?P<word>[\w$.+/@%~^&*!?-]++(?:=++(?=[\s"';,)\]}]|\Z))?+)
+  | (?P<end>\n)
+  | (?P<sign>[^\s])""", re.S | re.X)
+NAME = re.compile(r"[A-Za-z_$@-][\w$.-]*")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
-REFERENCE = re.compile(r"\$?\{?([A-Za-z_$][\w$.-]*)\}?")
+TYPE_SIGNS = frozenset("[]|,<>()")  # besides names, what a type between a name and its value consists of
+MAX_TYPE_TOKENS = 12
 # How sensitive a part of a name is.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 1.0, "passphrase": 1.0, "secret": 1.0, "token": 1.0,
              "apikey": 1.0, "credential": 1.0, "credentials": 1.0, "bearer": 0.9, "auth": 0.7, "key": 0.6, "signature": 0.6}
+# Parts that make a name harmless when its only sensitive part is "key".
+KEY_KINDS = frozenset(("primary", "foreign", "sort", "partition", "public", "cache", "row", "index", "column", "order"))
 LEAST_SCORE = 0.5
 LEAST_LENGTH = 8
 
 
 def name_score(name: str) -> float:
     """Highest sensitivity of a name's parts (``dbPassword``, ``API_KEY`` and ``auth.token`` are split)."""
-    return max((SENSITIVE.get(part.lower(), 0.0) for part in NAME_PART.findall(name)), default=0.0)
+    parts = [part.lower() for part in NAME_PART.findall(name)]
+    score = max((SENSITIVE.get(part, 0.0) for part in parts), default=0.0)
+    return 0.0 if score == SENSITIVE["key"] and KEY_KINDS & set(parts) else score
 
 
 def literal_score(value: str) -> float:
-    """0 to 1: how much a literal looks generated (long, varied, more than one kind of character)."""
+    """0 to 1: how much a literal looks generated (long, varied, more than one kind of character, no words joined by signs)."""
     if len(value) < LEAST_LENGTH or any(c.isspace() for c in value):
         return 0.0
     counts = Counter(value)
     entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in counts.values())
     kinds = sum((any(c.isdigit() for c in value), any(c.islower() for c in value), any(c.isupper() for c in value)))
-    return min(1.0, entropy / 3.0) * (1.0 if kinds > 1 else 0.5)
+    parts = re.split(r"[_.:/-]", value)
+    spoken = len(parts) > 1 and all(part.isdigit() or part.isalpha() and (part.islower() or part.isupper() or part.istitle()) for part in parts)
+    return min(1.0, entropy / 3.0) * (1.0 if kinds > 1 else 0.5) * (0.6 if spoken else 1.0)
+
+
+def _inside(token: re.Match) -> tuple[int, int]:
+    """Where a literal's own characters are, without its quotes."""
+    start, end = token.span()
+    if token.lastgroup == "text":
+        width = 3 if end - start >= 6 and token[0][:3] in ('"' * 3, "'" * 3) else 1
+        return start + width, end - width
+    return start, end
+
+
+def assignments(text: str) -> Iterator[tuple[str, tuple[int, int], bool]]:
+    """Pairs of a name and the span of its value, and whether the value may be another name (it has no quotes)."""
+    tokens = list(TOKEN.finditer(text))
+    kinds = [t.lastgroup for t in tokens]
+    for at, sign in enumerate(kinds):
+        if sign != "assign" or not at:
+            continue
+        before = at - 1
+        if tokens[before][0] == "]" and before and kinds[before - 1] == "text":  # table["name"] =
+            before -= 1
+        name = text[slice(*_inside(tokens[before]))] if kinds[before] in ("word", "text") else ""
+        value = at + 1
+        if tokens[at][0] == ":" and kinds[before] == "word":  # a type may stand between a name and its value
+            last = value
+            while last < len(tokens) and last - value < MAX_TYPE_TOKENS and (kinds[last] == "word" or tokens[last][0] in TYPE_SIGNS):
+                last += 1
+            if value < last < len(tokens) and tokens[last][0] == "=":
+                value = last + 1
+        if value < len(tokens) - 1 and kinds[value] == "word" and kinds[value + 1] == "text" and tokens[value].end() == tokens[value + 1].start():
+            value += 1  # a prefix as in b"..."
+        while value < len(tokens) and tokens[value][0] in "({[\n" and tokens[at][0] != ":" and kinds[value] != "text":
+            value += 1  # a value in brackets, or on the next line
+        if NAME.fullmatch(name) and value < len(tokens) and kinds[value] in ("word", "text"):
+            yield name, _inside(tokens[value]), kinds[value] == "word"
 
 
 def sensitive_literals(text: str) -> list[tuple[int, int]]:
     """Spans of the literals that sensitive names hold, directly or through other names."""
-    held: dict[str, tuple[int, int, str]] = {}
-    found: dict[tuple[int, int], float] = {}
-    for match in PAIR.finditer(text):
-        name, raw = match[1], match[2]
-        start, end = match.span(2)
-        if raw[0] in "\"'":
-            start, end, raw = start + 1, end - 1, raw[1:-1]
-        reference = REFERENCE.fullmatch(raw)
-        start, end, value = held.get(reference[1], (start, end, raw)) if reference else (start, end, raw)
-        held[name] = (start, end, value)
+    held: dict[str, list[tuple[int, int, bool]]] = {}
+    for name, (start, end), bare in assignments(text):
+        held.setdefault(name, []).append((start, end, bare))
+    found: set[tuple[int, int]] = set()
+    for name in held:
         score = name_score(name)
-        if score:
-            found[start, end] = max(found.get((start, end), 0.0), score * literal_score(value))
-    return sorted(span for span, score in found.items() if score >= LEAST_SCORE)
+        todo, seen = [name] if score else [], {name}
+        while todo:
+            for start, end, bare in held[todo.pop()]:
+                value = text[start:end]
+                other = value.strip("${}%")
+                if bare and other in held:
+                    if other not in seen:
+                        seen.add(other)
+                        todo.append(other)
+                # a value without quotes is a literal only if it is no name or path in the code
+                elif score * literal_score(value) >= LEAST_SCORE and not (bare and not any(c.isdigit() for c in value)):
+                    found.add((start, end))
+    return sorted(found)
 
 
 def find_secrets(text: str) -> list[tuple[int, int, int]]:
@@ -79,7 +133,7 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     lowered = text.lower()
     if any(word in lowered for word in ASSIGN_WORDS):
         spans += [(m.start(), m.end(), 0) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
-    if "=" in text or ":" in text:
+    if any(part in lowered for part in SENSITIVE) and ("=" in text or ":" in text):
         known = list(spans)
         spans += [(s, e, 3) for s, e in sensitive_literals(text) if not any(a <= s and e <= b for a, b, _ in known)]
     return sorted(spans, key=lambda s: (s[0], s[2], s[1]))

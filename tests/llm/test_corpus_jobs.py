@@ -200,6 +200,29 @@ def test_secrets():
     assert found == [("assign", 'token = "abcdef1234'), ("access", key), ("hex", "0123456789abcdef" * 2), ("literal", "q7Zp2Lk9Xw3R")]
 
 
+KEY = "q7Zp2Lk9Xw3R"  # made up
+
+
+@pytest.mark.parametrize("code", [
+    f'authKey: str = "{KEY}"', f"let authKey: string | null = '{KEY}';", f'authKey: Optional[str] = b"{KEY}"', f'"authKey": "{KEY}",', f'conf["authKey"] = "{KEY}"',
+    f'export AUTH_KEY={KEY}', f'auth.key => {KEY}, x', f'auth-key: {KEY} # a note: no = value', f'authKey = """{KEY}"""', f"authKey = (\n  '{KEY}')",
+    f'connect(authKey=SEED)\nSEED = "{KEY}"', f'a = b\nauthKey = a\nb = "{KEY}"\na = a', f'# authKey = "{KEY}"', f"it's old: authKey := `{KEY}`"])
+def test_assigned_literals_are_found(code):
+    assert [code[s:e] for s, e, k in find_secrets(code) if KINDS[k] == "literal"] == [KEY]
+
+
+@pytest.mark.parametrize("code", [
+    'primaryKey = "customer_id_2024"', 'authKey = settings.auth.key', f'if authKey == "{KEY}": pass', f'name = "{KEY}"', 'key: the answer to everything', 'authKey = ""',
+    f'authKey: str\nname = "{KEY}"', "the key: don't, it's a secret: no", 'authKey = os.environ["AUTH_KEY_2"]'])
+def test_other_values_are_left_alone(code):
+    assert not [code[s:e] for s, e, k in find_secrets(code) if KINDS[k] == "literal"]
+
+
+def test_long_text_with_open_quotes_is_read_in_time():
+    text = 'authKey = "open\n' * 50_000 + '"""' + "key = ' x" * 50_000
+    assert find_secrets(text) == []
+
+
 def test_secret_rows(spark):
     got = rows_of(scan_secrets(spark.createDataFrame([(1, None), (None, "token=123456")], "doc_id long, text string")))
     assert got == [(1, 0, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""), (None, 1, 0, 0, 0, hashlib.sha256(b"assign:0:12").hexdigest(), "assign:0:12")]
