@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import keep_one_of_each_group
 from ledgerline.llm.decontamination import find_benchmark_passages, remove_benchmark_passages
@@ -200,6 +201,20 @@ def test_secrets():
     assert found == [("assign", 'token = "abcdef1234'), ("access", key), ("hex", "0123456789abcdef" * 2), ("literal", "q7Zp2Lk9Xw3R")]
 
 
+def test_mix_meets_constraints_that_overlap(spark):
+    pick = random.Random(9)
+    rows = [(i, pick.randint(1, 50), pick.choice(["a", "a", "b", None]), pick.choice(["de", "en", "en", None]), "old") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, size long, source string, lang string, target string")
+    mixed = mix_sources(docs, weights=(3, 2, 2), shares={"german": (F.col("lang") == "de", 0.4), "even": (F.col("doc_id") % 2 == 0, 0.55)}).toPandas()
+    total = mixed["size"].sum()
+    mixed["taken"], mixed["wanted"] = mixed["copies"] * mixed["size"], mixed["rate"] * mixed["size"]
+    for column, slack in (("wanted", 1e-6), ("taken", 0.005)):
+        assert abs(mixed[mixed["lang"] == "de"][column].sum() / total - 0.4) < slack
+        assert abs(mixed[mixed["doc_id"] % 2 == 0][column].sum() / total - 0.55) < slack
+        assert (abs(mixed.groupby("source", dropna=False)[column].sum() - mixed.groupby("source", dropna=False)["target"].first()) < slack * total).all()
+    assert len(mixed) == len(rows) and mixed["rate"].nunique() == 12
+
+
 KEY = "q7Zp2Lk9Xw3R"  # made up
 
 
