@@ -22,15 +22,16 @@ from pyspark.sql.types import IntegerType, StructType
 
 from ledgerline.session import ensure_checkpoint_dir
 
-WORD = r"[^\x20\x09-\x0D]+"
+SPACE = r"[\x20\x09-\x0D]+"
 BLOCK_ROWS = 2000
+MAX_BROADCAST_GROUPS = 100_000  # sources times combinations of other constraints; more are joined by shuffling
 MAX_NEWTON_STEPS = 50
 TOLERANCE = 1e-9  # of all words, by which a constraint may miss its target before rounding
 
 
 def count_words(text: Column) -> Column:
     """Runs of characters other than ASCII white space; null has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")).cast("long")  # faster than matching the words
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], max_repeat: float) -> DataFrame:
@@ -143,6 +144,8 @@ def mix_sources(docs: DataFrame, size: str = "size", source: str = "source", wei
     solved = _numbers(x)
     rate = F.when(F.col("number").isNotNull(), F.exp(F.aggregate(members, F.lit(0.0), lambda at, c: at + F.get(solved, c)))).otherwise(F.lit(0.0))
     rated = numbered.select(F.col("source").alias("__source"), F.col("under").alias("__of"), "source_size", "target", rate.alias("rate"), F.col("rows").alias("__rows"))
+    if groups.count() <= MAX_BROADCAST_GROUPS:
+        rated = F.broadcast(rated)
     names = [F.col(f"`{c}`") for c in docs.columns]
     rows = (marked.withColumn("__tie", F.xxhash64(*names))
             .join(rated, F.col(source).eqNullSafe(F.col("__source")) & (F.col("__under") == F.col("__of")))

@@ -201,6 +201,12 @@ def test_secrets():
     assert found == [("assign", 'token = "abcdef1234'), ("access", key), ("hex", "0123456789abcdef" * 2), ("literal", "q7Zp2Lk9Xw3R")]
 
 
+def test_words_are_counted(spark, texts):
+    odd = [*texts, " a\tb\x0bc ", "\u00a0", "a\x1cb", "\n", " x"]
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(odd)], "i int, t string").select("i", count_words(F.col("t"))).collect()
+    assert dict(map(tuple, got)) == {i: len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for i, t in enumerate(odd)}
+
+
 def test_mix_meets_constraints_that_overlap(spark):
     pick = random.Random(9)
     rows = [(i, pick.randint(1, 50), pick.choice(["a", "a", "b", None]), pick.choice(["de", "en", "en", None]), "old") for i in range(3000)]
