@@ -11,12 +11,14 @@ from ledgerline.session import new_work_dir
 from ledgerline.sources.tables import read_table
 
 
-BATCH_ROWS = 1000  # that a Python worker holds at once; some texts are very long
+# What a Python worker holds at once; some texts are very long.
+BATCH_LIMITS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000", "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
 
 
 def bounded_batches(spark: SparkSession) -> None:
     """Send texts to Python in small batches from now on, so that workers stay small."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    for name, value in BATCH_LIMITS.items():
+        spark.conf.set(name, value)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -63,11 +65,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents after all stages; each stage's result is stored in the shared folder and reread."""
+    """The documents after all stages; each stage's result is stored in the shared folder and reread.
+
+    The last result is stored with a folder for each shard. The session's settings are as before afterwards."""
+    before = {name: spark.conf.get(name, None) for name in BATCH_LIMITS}
     docs = read_table(spark, data_dir, "documents")
     folder = new_work_dir(spark, "corpus_pipeline")
-    for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}"
-        stage(spark, docs, data_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    try:
+        for number, (_, stage) in enumerate(STAGES):
+            path, out = f"{folder}/{number}", stage(spark, docs, data_dir)
+            out.write.partitionBy(*["shard"] if stage is place_in_shards else []).parquet(path)
+            docs = spark.read.schema(out.schema).parquet(path).select(*out.columns)
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     return docs
