@@ -83,6 +83,14 @@ def test_repeated_bytes_match_plain_windows(docs):
     assert rows_of(remove_repeated_strings(docs, window)) == sorted(want, key=str)
 
 
+@pytest.mark.parametrize("shared_bytes, removed", [(310, 0), (399, 0), (400, 400), (650, 650)])
+def test_shared_passages_go_from_400_bytes_up(spark, shared_bytes, removed):
+    passage = words(31, 200)[:shared_bytes]  # 310 bytes are more than 50 words
+    rows = [(i, f"{words(40 + i, 60)} {i}{passage}{i} {words(50 + i, 60)}") for i in range(4)]
+    left = remove_repeated_strings(spark.createDataFrame([*rows, (9, words(99, 150))], "doc_id long, text string"))
+    assert {r["doc_id"]: r["n_removed"] for r in left.collect()} == {**{i: removed for i in range(4)}, 9: 0}
+
+
 def test_loser_tree_gives_order_and_common_prefixes():
     pick = random.Random(7)
     runs = [sorted("".join(pick.choice("ab") for _ in range(pick.randint(0, 9))).encode() for _ in range(n)) for n in (0, 1, 5, 12, 30)]
