@@ -17,8 +17,9 @@ remaining payload fields only break exact ties, deterministically.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -113,10 +114,14 @@ def live_keys(log: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 @dataclass
 class VersionSplit:
-    """Latest versions and the versions they supersede."""
+    """Latest versions and the versions they supersede, whose plan is built once asked for."""
 
     latest: DataFrame
-    superseded: DataFrame
+    find_superseded: Callable[[], DataFrame]
+
+    @cached_property
+    def superseded(self) -> DataFrame:
+        return self.find_superseded()
 
 
 def split_versions(df: DataFrame, keys: Sequence[str], order: Sequence[str] = VERSION_ORDER,
@@ -137,6 +142,12 @@ def split_versions(df: DataFrame, keys: Sequence[str], order: Sequence[str] = VE
             cond = c if cond is None else cond & c
         df = df.filter(cond)
     latest = latest_per_key(df, keys, order, cols, drop_null_keys=False).select(*cols)
+    return VersionSplit(latest, lambda: _superseded(df, latest, keys, order))
+
+
+def _superseded(df: DataFrame, latest: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` other than one copy of each key's ``latest``."""
+    cols = df.columns
     tiebreak = [c for c in cols if c not in keys and c not in order]
     ranked = df.withColumn("__row", _ranking_struct(df, keys, order, tiebreak))
     winners = latest.select(*keys, _ranking_struct(latest, keys, order, tiebreak).alias(_WINNER))
@@ -152,4 +163,4 @@ def split_versions(df: DataFrame, keys: Sequence[str], order: Sequence[str] = VE
                 .select(*[F.col(f"l.{c}") for c in cols], F.col("c.__n"))
                 .withColumn("__copy", F.explode(F.sequence(F.lit(2), F.col("__n"))))
                 .select(*cols))
-    return VersionSplit(latest=latest, superseded=older.unionByName(repeated))
+    return older.unionByName(repeated)

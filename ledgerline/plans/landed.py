@@ -224,9 +224,12 @@ def silver_catalog_listing_result(spark: SparkSession, data_dir: str, dq_run_id:
     checked = apply_rules(flagged, known)
     accepted, rejected_reference = quarantine(checked)
     rejected = rejected_structure.unionByName(rejected_reference.drop("__known"), allowMissingColumns=True)
-    metrics = rule_metrics(typed, structural, "catalog_listing", dq_run_id, run_ts).unionByName(
-        rule_metrics(checked, known, "catalog_listing", dq_run_id, run_ts))
-    return SilverResult("catalog_listing", accepted.select(*LISTING_COLUMNS), rejected, split.superseded, metrics,
+
+    def metrics() -> DataFrame:
+        return rule_metrics(typed, structural, "catalog_listing", dq_run_id, run_ts).unionByName(
+            rule_metrics(checked, known, "catalog_listing", dq_run_id, run_ts))
+
+    return SilverResult("catalog_listing", accepted.select(*LISTING_COLUMNS), rejected, lambda: split.superseded, metrics,
                         (split.latest, checked))
 
 
@@ -291,9 +294,12 @@ def silver_review_result(spark: SparkSession, data_dir: str, dq_run_id: str = DE
     verified = accepted.drop("is_verified_purchase").join(purchases, ["customer_id", "product_variant_id"], "left")
     verified = verified.withColumn("is_verified_purchase", F.coalesce(F.col("__bought"), F.lit(False)))
     rejected = rejected_structure.unionByName(rejected_rules, allowMissingColumns=True)
-    metrics = rule_metrics(typed, structural, "review", dq_run_id, run_ts).unionByName(
-        rule_metrics(checked, rules, "review", dq_run_id, run_ts))
-    return SilverResult("review", verified.select(*REVIEW_COLUMNS), rejected, split.superseded, metrics,
+
+    def metrics() -> DataFrame:
+        return rule_metrics(typed, structural, "review", dq_run_id, run_ts).unionByName(
+            rule_metrics(checked, rules, "review", dq_run_id, run_ts))
+
+    return SilverResult("review", verified.select(*REVIEW_COLUMNS), rejected, lambda: split.superseded, metrics,
                         (split.latest, checked))
 
 

@@ -10,7 +10,9 @@ rule; ``write`` stores them from one evaluation.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,15 +44,25 @@ MONEY_LINE = ("base_unit_price", "discount_amount", "tax_amount", "shipping_amou
 
 @dataclass
 class SilverResult:
-    """Outputs of one bronze-to-silver job, all views over the steps in ``shared``."""
+    """Outputs of one bronze-to-silver job, all views over the steps in ``shared``.
+
+    Plans of the duplicates and the metrics are built once asked for, as most readers take the accepted rows alone."""
 
     entity: str
     accepted: DataFrame
     rejected: DataFrame
-    duplicates: DataFrame
-    metrics: DataFrame
+    find_duplicates: Callable[[], DataFrame]
+    measure: Callable[[], DataFrame]
     shared: tuple[DataFrame, ...]
 
+    @cached_property
+    def duplicates(self) -> DataFrame:
+        return self.find_duplicates()
+
+    @cached_property
+    def metrics(self) -> DataFrame:
+        return self.measure()
+
     def write(self, out_dir: str, mode: str = "errorifexists") -> DataFrame:
         """Write the silver, rejection and duplicates tables, add the metrics to the
         quality audit, and return the stored silver table.
@@ -109,9 +121,8 @@ def _run(entity: str, std: DataFrame, keys: tuple[str, ...], rules_for, out_cols
     flagged = apply_rules(candidates, rules)
     valid, rejected = quarantine(flagged)
     helper = [c for c in flagged.columns if c.startswith("__ref_")]
-    metrics = rule_metrics(flagged, rules, entity, dq_run_id, run_ts)
-    return SilverResult(entity, valid.select(*out_cols), rejected.drop(*helper), split.superseded, metrics,
-                        (split.latest, flagged))
+    return SilverResult(entity, valid.select(*out_cols), rejected.drop(*helper), lambda: split.superseded,
+                        lambda: rule_metrics(flagged, rules, entity, dq_run_id, run_ts), (split.latest, flagged))
 
 
 def silver_customer_result(spark: SparkSession, data_dir: str, dq_run_id: str = DEFAULT_DQ_RUN_ID,
@@ -316,9 +327,8 @@ def silver_order_event_result(spark: SparkSession, data_dir: str, dq_run_id: str
     std = clean.withColumns({"city": title_words("city"), "event_status": upper_code("event_status")})
     split = split_versions(std, ("event_id",), EVENT_ORDER, drop_null_keys=True)
     out = [c for c in feed.columns if c != "_rescued_data"]
-    metrics = rule_metrics(flagged, structural, "order_event", dq_run_id, run_ts)
-    return SilverResult("order_event", split.latest.select(*out), rejected, split.superseded, metrics,
-                        (flagged, split.latest))
+    return SilverResult("order_event", split.latest.select(*out), rejected, lambda: split.superseded,
+                        lambda: rule_metrics(flagged, structural, "order_event", dq_run_id, run_ts), (flagged, split.latest))
 
 
 # Each of these runs a job, stores its tables in a new folder of the shared work

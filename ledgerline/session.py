@@ -24,6 +24,8 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
+    # Recording the Python line of every column expression takes a third of the time in which large plans are built.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
