@@ -8,9 +8,8 @@ Storage layout under a capture store folder (any shared file system URI)::
     audit/                               append-only job audit events
 
 Safety: a run writes its own ``cdc_run_id`` partition (a rerun replaces it, it
-never appends a second copy), the new mark is derived from the rows actually
-committed to that partition, and a run always starts from the mark recorded
-by an earlier run, so a crash between the write and the mark update - or a
+never appends a second copy), the new mark is observed on the very rows that the
+write commits, and a run always starts from the mark recorded by an earlier run, so a crash between the write and the mark update - or a
 retry - never duplicates or skips rows. Audit and mark updates are appended
 as data rows, never spliced into SQL text.
 """
@@ -21,7 +20,7 @@ import datetime as _dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -100,16 +99,14 @@ def register_watermarks(spark: SparkSession, store: CaptureStore, tables: Sequen
     missing.write.mode("append").parquet(store.watermarks)
 
 
-def watermark_before(spark: SparkSession, store: CaptureStore, table: str, run_id: str) -> _dt.datetime:
-    """The mark a run starts from: the latest mark recorded before ``run_id``
-    (registrations count as earliest); 1900-01-01 when there is none."""
+def watermarks_before(spark: SparkSession, store: CaptureStore, tables: Sequence[str], run_id: str) -> dict[str, _dt.datetime]:
+    """The mark a run starts from, for each table: the latest mark recorded before
+    ``run_id`` (registrations count as earliest); 1900-01-01 when there is none."""
     marks = read_or_empty(spark, store.watermarks, WATERMARK_SCHEMA).filter(
-        (F.col("source_table") == table)
-        & (F.col("cdc_run_id").isNull() | (F.col("cdc_run_id") < F.lit(run_id))))
-    row = marks.agg(F.max(F.struct("cdc_run_id", "recorded_at", "last_watermark_ts")).alias("m")).first()
-    if row is None or row["m"] is None or row["m"]["last_watermark_ts"] is None:
-        return DEFAULT_MARK
-    return row["m"]["last_watermark_ts"]
+        F.col("source_table").isin(*tables) & (F.col("cdc_run_id").isNull() | (F.col("cdc_run_id") < F.lit(run_id))))
+    latest = marks.groupBy("source_table").agg(F.max(F.struct("cdc_run_id", "recorded_at", "last_watermark_ts")).alias("m"))
+    found = {r["source_table"]: r["m"]["last_watermark_ts"] for r in latest.collect()}
+    return {table: found.get(table) or DEFAULT_MARK for table in tables}
 
 
 def _audit(spark: SparkSession, store: CaptureStore, run_id: str, step: str, status: str,
@@ -132,41 +129,43 @@ class CaptureResult:
 
 
 def capture_table(spark: SparkSession, source: DataFrame, table: str, store: CaptureStore,
-                  run_id: str, extracted_at: _dt.datetime, ts_col: str = "updated_at") -> CaptureResult:
-    """Capture one source table's changes for run ``run_id``.
+                  run_id: str, extracted_at: _dt.datetime, ts_col: str = "updated_at",
+                  mark: _dt.datetime | None = None) -> CaptureResult:
+    """Capture one source table's changes for run ``run_id``, from ``mark`` (by default the table's recorded one).
 
     Audits STARTED, writes the run's partition of the change log (replacing
-    any earlier attempt of the same run), derives counts and the new mark from
-    the committed partition, records the mark, and audits SUCCESS - or audits
+    any earlier attempt of the same run), observes the count and the new mark
+    during that write, records the mark, and audits SUCCESS - or audits
     FAILED with the error and re-raises it.
     """
     step = f"extract_{table}"
     _audit(spark, store, run_id, step, "STARTED")
     try:
-        mark = watermark_before(spark, store, table, run_id)
+        mark = mark or watermarks_before(spark, store, [table], run_id)[table]
         tagged = tag_changes(extract_changes(source, mark, ts_col), run_id, extracted_at)
         partition = store.run_partition(table, run_id)
-        tagged.drop("cdc_run_id").write.mode("overwrite").parquet(partition)
-        committed = spark.read.parquet(partition)
-        stats = committed.agg(F.count(F.lit(1)).alias("n"), F.max(ts_col).alias("m")).first()
-        written = int(stats["n"])
-        new_mark = stats["m"] if stats["m"] is not None else mark
+        seen = Observation()
+        rows = tagged.drop("cdc_run_id").observe(seen, F.count(F.lit(1)).alias("n"), F.max(ts_col).alias("newest"))
+        rows.write.mode("overwrite").parquet(partition)
+        written, new_mark = seen.get["n"], seen.get["newest"] or mark
         spark.createDataFrame([(table, run_id, new_mark, _dt.datetime.now(_dt.timezone.utc))],
                               WATERMARK_SCHEMA).write.mode("append").parquet(store.watermarks)
         _audit(spark, store, run_id, step, "SUCCESS", written, written)
     except Exception as exc:
         _audit(spark, store, run_id, step, "FAILED", message=f"{type(exc).__name__}: {exc}")
         raise
-    rows = committed.select(F.lit(run_id).alias("cdc_run_id"), *committed.columns)
-    return CaptureResult(table, run_id, mark, new_mark, written, written, rows)
+    committed = spark.read.schema(rows.schema).parquet(partition)
+    return CaptureResult(table, run_id, mark, new_mark, written, written,
+                         committed.select(F.lit(run_id).alias("cdc_run_id"), *committed.columns))
 
 
 def capture_tables(spark: SparkSession, sources: dict[str, DataFrame], store: CaptureStore,
                    run_id: str, extracted_at: _dt.datetime) -> DataFrame:
     """One capture run over several tables under one run id, stopping at (and
     re-raising) the first failure. Returns one audit row per captured table."""
+    marks = watermarks_before(spark, store, list(sources), run_id)
     for table, source in sources.items():
-        capture_table(spark, source, table, store, run_id, extracted_at)
+        capture_table(spark, source, table, store, run_id, extracted_at, mark=marks[table])
     return run_audit(spark, store, run_id)
 
 
