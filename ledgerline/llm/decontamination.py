@@ -3,7 +3,8 @@
 All items, reduced to lower-case words, go into one automaton. A document's
 words run through it once; the length of the longest match at each word tells
 which windows of which items end there. A benchmark too large for one bounded
-broadcast is split by item, and the documents pass one automaton after another.
+broadcast is split by item, and the documents pass one automaton after another,
+each in a stage of its own, so that a task never holds more than one.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.automaton import SuffixAutomaton
 from ledgerline.llm.shared import broadcast_object
+from ledgerline.session import ensure_checkpoint_dir
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 #: Bytes that belong to no word become blanks; A to Z become a to z; all others stay.
@@ -127,6 +129,9 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 10,
     out = docs.selectExpr("*", "cast(0 as bigint) n_words", "cast(array() as array<int>) hit_spans",
                           "cast(array() as array<string>) hit_items")
     for part in range(parts):
+        if part:
+            ensure_checkpoint_dir(docs.sparkSession)
+            out = out.checkpoint()
         mine = items.filter(F.pmod(F.xxhash64("name", "text"), F.lit(parts)) == part)
         automaton = ItemAutomaton([(r[0], normalised_words(r[1])) for r in mine.toLocalIterator()], window)
         out = out.mapInArrow(_streamer(broadcast_object(docs.sparkSession, automaton), names.index(text)), out.schema)
