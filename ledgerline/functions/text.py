@@ -52,6 +52,12 @@ def full_name(first: ColumnLike, last: ColumnLike) -> Column:
     return F.concat_ws(" ", F.trim(_col(first)), F.trim(_col(last)))
 
 
+def split_name(c: ColumnLike) -> tuple[Column, Column]:
+    """First word of a name, and all that follows it; of a single word the rest is empty. NULL stays NULL."""
+    name = F.trim(_col(c))
+    return F.regexp_extract(name, r"^(\S*)", 1), F.regexp_extract(name, r"^\S+\s+(.*)$", 1)
+
+
 def format_national_phone(c: ColumnLike, prefix: str = "+91-") -> Column:
     """Phone number in one national layout where the digits allow it.
 

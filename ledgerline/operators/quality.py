@@ -89,6 +89,13 @@ def apply_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
               .withColumn(FAIL_FLAG, (F.size(F.col(FAILED_RULES)) > 0).cast("int")))
 
 
+def rule_violations(df: DataFrame, rules: Sequence[Rule], columns: Sequence[str]) -> DataFrame:
+    """One row of ``columns``, ``rule_category`` and ``rule_name`` for each rule that a row of ``df`` breaks."""
+    broken = F.array(*[F.when(F.coalesce(r.fails, F.lit(False)), F.struct(F.lit(r.category).alias("rule_category"), F.lit(r.name).alias("rule_name")))
+                       for r in rules])
+    return df.select(*columns, F.inline(F.array_compact(broken)))
+
+
 def quarantine(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid rows without the rule columns, rejected rows with them)."""
     valid = flagged.filter(F.col(FAIL_FLAG) == 0).drop(FAILED_RULES, MISSING_COLUMNS, FAIL_FLAG)

@@ -22,6 +22,8 @@ from ledgerline.functions.text import (
     canonicalize,
     digits_only,
     format_national_phone,
+    full_name,
+    split_name,
     title_words,
     upper_code,
     yes_no,
@@ -33,7 +35,7 @@ from ledgerline.operators.profile import (
     iqr_outliers,
     value_distribution,
 )
-from ledgerline.operators.quality import flag_reference, orphans
+from ledgerline.operators.quality import Rule, flag_reference, not_positive, orphans, rule_violations
 from ledgerline.operators.versions import latest_per_key, split_versions
 from ledgerline.plans.common import live, money_sum, sales_lines, store_split, store_table, with_variant_product
 from ledgerline.plans.governance import REGION_STATES, region_of
@@ -551,6 +553,44 @@ SELECT order_id,
 FROM {LIVE_ORDERS} x
 """
 
+def sales_rule_violations(spark: SparkSession, data_dir: str, single_unit_limit: int = 500_000) -> DataFrame:
+    """Live order lines that break a rule, once for each rule: values outside their domain (quantity or amount of 0 or
+    less), and sales that make no business sense (one unit above ``single_unit_limit``, or a discount above the price)."""
+    lines = live(spark, data_dir, "order_item", ["order_id", "quantity", "base_unit_price", "discount_amount", "line_total_amount"])
+    return rule_violations(lines, [
+        not_positive("QUANTITY_NOT_POSITIVE", "quantity"),
+        not_positive("AMOUNT_NOT_POSITIVE", "line_total_amount"),
+        Rule("SINGLE_UNIT_ABOVE_LIMIT", "BUSINESS", (F.col("quantity") == 1) & (F.col("line_total_amount") > single_unit_limit)),
+        Rule("DISCOUNT_ABOVE_PRICE", "BUSINESS", (F.col("quantity") > 0) & (F.col("discount_amount") > F.col("quantity") * F.col("base_unit_price"))),
+    ], ["order_item_id", "order_id", "quantity", "line_total_amount"])
+
+
+SALES_RULE_VIOLATIONS_SQL = f"""
+WITH l AS (SELECT * FROM {LIVE_ORDER_ITEMS} x)
+SELECT order_item_id, order_id, quantity, line_total_amount, 'RANGE' AS rule_category, 'QUANTITY_NOT_POSITIVE' AS rule_name
+FROM l WHERE quantity <= 0
+UNION ALL SELECT order_item_id, order_id, quantity, line_total_amount, 'RANGE', 'AMOUNT_NOT_POSITIVE' FROM l WHERE line_total_amount <= 0
+UNION ALL SELECT order_item_id, order_id, quantity, line_total_amount, 'BUSINESS', 'SINGLE_UNIT_ABOVE_LIMIT'
+FROM l WHERE quantity = 1 AND line_total_amount > 500000
+UNION ALL SELECT order_item_id, order_id, quantity, line_total_amount, 'BUSINESS', 'DISCOUNT_ABOVE_PRICE'
+FROM l WHERE quantity > 0 AND discount_amount > quantity * base_unit_price
+"""
+
+
+def customer_name_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full name of each live customer, and its first word and the rest as mailing lists address them."""
+    named = live(spark, data_dir, "customer", ["first_name", "last_name"]).select("customer_id", full_name("first_name", "last_name").alias("full_name"))
+    given, family = split_name("full_name")
+    return named.select("customer_id", "full_name", given.alias("given_name"), family.alias("family_name"))
+
+
+CUSTOMER_NAME_PARTS_SQL = f"""
+WITH c AS (SELECT customer_id, concat_ws(' ', trim(first_name), trim(last_name)) AS full_name FROM {LIVE_CUSTOMERS} x)
+SELECT customer_id, full_name, regexp_extract(trim(full_name), '^(\\S*)', 1) AS given_name,
+       regexp_extract(trim(full_name), '^\\S+\\s+(.*)$', 1) AS family_name
+FROM c
+"""
+
 COUNTRY_SYNONYMS = {"in": "IN", "ind": "IN", "india": "IN", "bharat": "IN", "us": "US", "usa": "US"}
 
 

@@ -4,6 +4,7 @@ import pytest
 
 from ledgerline.plans import reports as r
 from tests.oracle import assert_same
+from tests.small_tables import write_logs
 
 CASES = [
     (r.sales_by_product, r.SALES_BY_PRODUCT_SQL),
@@ -29,9 +30,29 @@ CASES = [
     (r.event_key_violations, r.EVENT_KEY_VIOLATIONS_SQL),
     (r.drop_exact_duplicate_events, r.DROP_EXACT_DUPLICATE_EVENTS_SQL),
     (r.orphan_report, r.ORPHAN_REPORT_SQL),
+    (r.sales_rule_violations, r.SALES_RULE_VIOLATIONS_SQL),
+    (r.customer_name_parts, r.CUSTOMER_NAME_PARTS_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference(spark, sf001, duck001, job, sql):
     assert_same(job(spark, sf001), duck001, sql)
+
+
+def test_a_line_is_listed_once_for_each_rule_it_breaks(spark, sf001, tmp_path):
+    line = dict(order_id=1, quantity=1, base_unit_price=10, discount_amount=0, line_total_amount=10)
+    write_logs(spark, sf001, str(tmp_path), order_item=[
+        {**line, "order_item_id": 1}, {**line, "order_item_id": 2, "quantity": 0, "line_total_amount": 0}, {**line, "order_item_id": 3, "line_total_amount": 100},
+        {**line, "order_item_id": 4, "line_total_amount": "100.01", "discount_amount": 11}, {**line, "order_item_id": 5, "quantity": 2, "line_total_amount": 200, "discount_amount": 20},
+        {"order_item_id": 6}, {**line, "order_item_id": 7, "quantity": -1, "cdc_op": "SD"}])
+    found = r.sales_rule_violations(spark, str(tmp_path), single_unit_limit=100).collect()
+    assert sorted((v["order_item_id"], v["rule_category"], v["rule_name"]) for v in found) == [
+        (2, "RANGE", "AMOUNT_NOT_POSITIVE"), (2, "RANGE", "QUANTITY_NOT_POSITIVE"), (4, "BUSINESS", "DISCOUNT_ABOVE_PRICE"), (4, "BUSINESS", "SINGLE_UNIT_ABOVE_LIMIT")]
+
+
+def test_names_are_split_after_their_first_word(spark, sf001, tmp_path):
+    names = [(" Ada ", "King  Lovelace"), ("Bo", None), (None, " "), (None, None), ("Mary Ann", "Lee")]
+    write_logs(spark, sf001, str(tmp_path), customer=[dict(customer_id=i, first_name=a, last_name=b) for i, (a, b) in enumerate(names)])
+    parts = {n["customer_id"]: (n["given_name"], n["family_name"]) for n in r.customer_name_parts(spark, str(tmp_path)).collect()}
+    assert parts == {0: ("Ada", "King  Lovelace"), 1: ("Bo", ""), 2: ("", ""), 3: ("", ""), 4: ("Mary", "Ann Lee")}
