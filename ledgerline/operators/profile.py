@@ -1,9 +1,8 @@
 """Profiling operators: null, distinct and numeric profiles, value
 distributions, quantiles and interquartile-range outliers.
 
-Whole-table profiles are single aggregates (one scan; Spark rewrites several
-exact distinct counts into one shuffle with map-side de-duplication). Exact
-quantiles avoid any single task holding all values: distinct values are dealt
+Whole-table profiles are single aggregates, apart from exact distinct counts, which
+read and shuffle one column each, with map-side de-duplication. Exact quantiles avoid any single task holding all values: distinct values are dealt
 into ranges, and only the range that holds a wanted rank is put in order.
 """
 
@@ -11,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,12 +23,15 @@ NUMERIC_TYPES = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DecimalTy
 
 def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per column: type, rows, NULLs, exact distinct non-NULL values,
-    and min / max / mean as double for integer and decimal columns."""
+    and min / max / mean as double for integer and decimal columns.
+
+    Distinct values are counted column by column: a task then holds narrow rows of one
+    column, not every row once for each column."""
     fields = [f for f in df.schema.fields if columns is None or f.name in columns]
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, f in enumerate(fields):
         c = F.col(f.name)
-        aggs += [F.count_if(c.isNull()).alias(f"__n{i}"), F.count_distinct(c).alias(f"__d{i}")]
+        aggs.append(F.count_if(c.isNull()).alias(f"__n{i}"))
         if isinstance(f.dataType, NUMERIC_TYPES):
             aggs += [F.min(c).cast("double").alias(f"__min{i}"), F.max(c).cast("double").alias(f"__max{i}"),
                      F.avg(c).cast("double").alias(f"__avg{i}")]
@@ -42,12 +45,15 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
             F.lit(f.dataType.simpleString()).alias("data_type"),
             F.col("__rows").cast("bigint").alias("row_count"),
             F.col(f"__n{i}").cast("bigint").alias("null_count"),
-            F.col(f"__d{i}").cast("bigint").alias("distinct_count"),
             (F.col(f"__min{i}") if numeric else null_double).alias("min_value"),
             (F.col(f"__max{i}") if numeric else null_double).alias("max_value"),
             (F.col(f"__avg{i}") if numeric else null_double).alias("mean_value"),
         ))
-    return totals.select(F.inline(F.array(*rows)))
+    distinct = reduce(DataFrame.unionByName, [
+        df.select(F.col(f.name).alias("v")).distinct().agg(F.count("v").alias("distinct_count"))
+          .select(F.lit(f.name).alias("column_name"), "distinct_count") for f in fields])
+    return totals.select(F.inline(F.array(*rows))).join(distinct, "column_name").select(
+        "column_name", "data_type", "row_count", "null_count", "distinct_count", "min_value", "max_value", "mean_value")
 
 
 def approx_distinct_profile(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
