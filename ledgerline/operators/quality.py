@@ -79,6 +79,8 @@ def apply_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     require_columns(df, required)
     failing = F.array_distinct(F.array_compact(F.array(
         *[F.when(F.coalesce(r.fails, F.lit(False)), F.lit(r.name)) for r in rules])))
+    # computed from the rules, not from their names, which readers of the valid rows don't need
+    fails = _any([F.coalesce(r.fails, F.lit(False)) for r in rules]) if rules else F.lit(False)
     seen: list[str] = []
     for c in required:
         if c not in seen:
@@ -86,7 +88,7 @@ def apply_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     missing = missing_columns(seen) if seen else F.lit("")
     return (df.withColumn(FAILED_RULES, failing)
               .withColumn(MISSING_COLUMNS, F.nullif(missing, F.lit("")))
-              .withColumn(FAIL_FLAG, (F.size(F.col(FAILED_RULES)) > 0).cast("int")))
+              .withColumn(FAIL_FLAG, fails.cast("int")))
 
 
 def rule_violations(df: DataFrame, rules: Sequence[Rule], columns: Sequence[str]) -> DataFrame:

@@ -32,6 +32,7 @@ DELETE_MARKERS = ("cdc_op", "is_deleted")
 
 _ORDER_PREFIX = "__ord_"
 _WINNER = "__winner"
+VERSIONS = "__versions"  # how many rows a key has
 
 
 def is_delete(df: DataFrame | None = None) -> Column:
@@ -57,13 +58,14 @@ def _ranking_struct(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = VERSION_ORDER,
-                   columns: Sequence[str] | None = None, drop_null_keys: bool = True) -> DataFrame:
+                   columns: Sequence[str] | None = None, drop_null_keys: bool = True,
+                   count_as: str | None = None) -> DataFrame:
     """One row per key: the greatest version by ``order`` (NULL lowest).
 
     ``columns`` limits the carried payload (the scan then reads only those
     columns plus keys and order columns); by default every column is kept.
     With ``drop_null_keys`` false, rows whose key is NULL form one group, as
-    in SQL ``PARTITION BY``.
+    in SQL ``PARTITION BY``. ``count_as`` names a column for the rows of each key.
     """
     order = list(order)
     if columns is None:
@@ -77,11 +79,15 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] = VE
             c = F.col(k).isNotNull()
             cond = c if cond is None else cond & c
         df = df.filter(cond)
-    winners = df.groupBy(*keys).agg(
-        F.max(_ranking_struct(df, keys, order, tiebreak)).alias(_WINNER))
+    aggs = [F.max(_ranking_struct(df, keys, order, tiebreak)).alias(_WINNER)]
+    if count_as:
+        aggs.append(F.count(F.lit(1)).alias(count_as))
+    winners = df.groupBy(*keys).agg(*aggs)
     out = [F.col(k) for k in keys]
     out += [F.col(f"{_WINNER}.{_ORDER_PREFIX}{order.index(c)}").alias(c) if c in order
             else F.col(f"{_WINNER}.{c}") for c in payload]
+    if count_as:
+        out.append(F.col(count_as))
     return winners.select(*out)
 
 
@@ -114,14 +120,18 @@ def live_keys(log: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 @dataclass
 class VersionSplit:
-    """Latest versions and the versions they supersede, whose plan is built once asked for."""
+    """Latest versions and the versions they supersede, whose plan is built once asked for.
+
+    ``counted`` is ``latest`` with the number of rows of each key in column ``VERSIONS``: the step to
+    keep when both sides are read."""
 
     latest: DataFrame
-    find_superseded: Callable[[], DataFrame]
+    counted: DataFrame
+    find_superseded: Callable[[DataFrame], DataFrame]
 
     @cached_property
     def superseded(self) -> DataFrame:
-        return self.find_superseded()
+        return self.find_superseded(self.counted)
 
 
 def split_versions(df: DataFrame, keys: Sequence[str], order: Sequence[str] = VERSION_ORDER,
@@ -141,22 +151,24 @@ def split_versions(df: DataFrame, keys: Sequence[str], order: Sequence[str] = VE
             c = F.col(k).isNotNull()
             cond = c if cond is None else cond & c
         df = df.filter(cond)
-    latest = latest_per_key(df, keys, order, cols, drop_null_keys=False).select(*cols)
-    return VersionSplit(latest, lambda: _superseded(df, latest, keys, order))
+    counted = latest_per_key(df, keys, order, cols, drop_null_keys=False, count_as=VERSIONS).select(*cols, VERSIONS)
+    return VersionSplit(counted.select(*cols), counted, lambda winners: _superseded(df, winners, keys))
+
 
+def _superseded(df: DataFrame, counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` other than one copy of each key's latest version in ``counted``.
 
-def _superseded(df: DataFrame, latest: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` other than one copy of each key's ``latest``."""
+    Only keys with several rows are joined. Rows are compared after the join, and copies
+    counted without a filter, so that both branches read the same shuffled rows."""
     cols = df.columns
-    tiebreak = [c for c in cols if c not in keys and c not in order]
-    ranked = df.withColumn("__row", _ranking_struct(df, keys, order, tiebreak))
-    winners = latest.select(*keys, _ranking_struct(latest, keys, order, tiebreak).alias(_WINNER))
-    joined = ranked.alias("r").join(winners.alias("w"), _null_safe_join_cond("r", "w", keys))
-    same = F.col("r.__row").eqNullSafe(F.col(f"w.{_WINNER}"))
+    rest = [c for c in cols if c not in keys]
+    latest = counted.filter(F.col(VERSIONS) > 1).select(*cols)
+    winners = latest.select(*keys, F.struct(*rest).alias(_WINNER))
+    joined = df.alias("r").join(winners.alias("w"), _null_safe_join_cond("r", "w", keys))
+    same = F.struct(*[F.col(f"r.{c}") for c in rest]).eqNullSafe(F.col(f"w.{_WINNER}"))
     older = joined.filter(~same).select(*[F.col(f"r.{c}") for c in cols])
-    copies = (joined.filter(same)
-              .groupBy(*[F.col(f"r.{k}").alias(k) for k in keys])
-              .agg(F.count(F.lit(1)).alias("__n"))
+    copies = (joined.groupBy(*[F.col(f"r.{k}").alias(k) for k in keys])
+              .agg(F.count_if(same).alias("__n"))
               .filter(F.col("__n") > 1))
     repeated = (latest.alias("l")
                 .join(copies.alias("c"), _null_safe_join_cond("l", "c", keys))

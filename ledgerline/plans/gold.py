@@ -72,11 +72,11 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
                                "quantity", "line_total_amount")
 
 
-def reconcile_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts, NULL dimension keys and amounts of the fact against its source lines."""
+def reconcile_fact(spark: SparkSession, data_dir: str, stored: DataFrame | None = None) -> DataFrame:
+    """Row counts, NULL dimension keys and amounts of the fact (``stored``, or built anew) against its source lines."""
     source = sales_lines(spark, data_dir, ["line_total_amount"]).agg(
         F.count(F.lit(1)).alias("source_rows"), money_sum("line_total_amount").alias("source_amount"))
-    fact = fact_sales(spark, data_dir).agg(
+    fact = (fact_sales(spark, data_dir) if stored is None else stored).agg(
         F.count(F.lit(1)).alias("fact_rows"),
         F.count_if(F.col("customer_key").isNull()).alias("null_customer_keys"),
         F.count_if(F.col("product_key").isNull()).alias("null_product_keys"),
@@ -158,7 +158,7 @@ def gold_dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate, accepted and rejected rows per silver entity."""
     parts = []
     for entity, job in SILVER_JOBS.items():
-        _, checked = job(spark, data_dir).shared
+        checked = job(spark, data_dir).checked
         has_key = reduce(and_, [F.col(k).isNotNull() for k in CHANGE_LOGS[entity].keys])
         parts.append(checked.agg(F.count_if(has_key).alias("candidate_rows"),
                                  F.count_if(F.col(FAIL_FLAG) == 0).alias("accepted_rows"))

@@ -89,7 +89,7 @@ def refresh_stages(spark: SparkSession, data_dir: str, folder: str, now: _dt.dat
         return store_table(summary, "quality_summary", path_join(folder, "silver"), "overwrite").count()
 
     def reconcile() -> int:
-        found = gold.reconcile_fact(spark, data_dir).first()
+        found = gold.reconcile_fact(spark, data_dir, spark.read.parquet(path_join(folder, "gold", "fact_sales"))).first()
         if found["source_rows"] != found["fact_rows"] or found["source_amount"] != found["fact_amount"]:
             raise StepFailed(f"sales fact does not match its source lines: {found.asDict()}")
         return found["fact_rows"]

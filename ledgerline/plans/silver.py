@@ -29,7 +29,7 @@ from ledgerline.operators.quality import (
     quarantine,
     rule_metrics,
 )
-from ledgerline.operators.versions import is_delete, live_keys, split_versions
+from ledgerline.operators.versions import VERSIONS, is_delete, live_keys, split_versions
 from ledgerline.plans.common import DEFAULT_DQ_RUN_ID
 from ledgerline.plans.sql_fragments import LIVE_CUSTOMERS, LIVE_ORDERS, LIVE_VARIANTS, initcap_sql, live_sql
 from ledgerline.session import new_work_dir, path_join
@@ -46,11 +46,13 @@ MONEY_LINE = ("base_unit_price", "discount_amount", "tax_amount", "shipping_amou
 class SilverResult:
     """Outputs of one bronze-to-silver job, all views over the steps in ``shared``.
 
+    ``checked`` holds the accepted and the rejected rows with their rule columns.
     Plans of the duplicates and the metrics are built once asked for, as most readers take the accepted rows alone."""
 
     entity: str
     accepted: DataFrame
     rejected: DataFrame
+    checked: DataFrame
     find_duplicates: Callable[[], DataFrame]
     measure: Callable[[], DataFrame]
     shared: tuple[DataFrame, ...]
@@ -114,15 +116,13 @@ def _run(entity: str, std: DataFrame, keys: tuple[str, ...], rules_for, out_cols
          drop_null_keys: bool, dq_run_id: str, run_ts: _dt.datetime,
          derive: dict[str, Column] | None = None) -> SilverResult:
     split = split_versions(std, keys, drop_null_keys=drop_null_keys)
-    candidates = split.latest.filter(~is_delete())
-    if derive:
-        candidates = candidates.withColumns(derive)
-    candidates, rules = rules_for(candidates)
-    flagged = apply_rules(candidates, rules)
+    # references are looked up before deletes are dropped, so that one stored step serves all outputs
+    versions, rules = rules_for(split.counted.withColumns(derive) if derive else split.counted)
+    flagged = apply_rules(versions.filter(~is_delete()).drop(VERSIONS), rules)
     valid, rejected = quarantine(flagged)
     helper = [c for c in flagged.columns if c.startswith("__ref_")]
-    return SilverResult(entity, valid.select(*out_cols), rejected.drop(*helper), lambda: split.superseded,
-                        lambda: rule_metrics(flagged, rules, entity, dq_run_id, run_ts), (split.latest, flagged))
+    return SilverResult(entity, valid.select(*out_cols), rejected.drop(*helper), flagged, lambda: split.find_superseded(versions),
+                        lambda: rule_metrics(flagged, rules, entity, dq_run_id, run_ts), (versions,))
 
 
 def silver_customer_result(spark: SparkSession, data_dir: str, dq_run_id: str = DEFAULT_DQ_RUN_ID,
@@ -327,8 +327,8 @@ def silver_order_event_result(spark: SparkSession, data_dir: str, dq_run_id: str
     std = clean.withColumns({"city": title_words("city"), "event_status": upper_code("event_status")})
     split = split_versions(std, ("event_id",), EVENT_ORDER, drop_null_keys=True)
     out = [c for c in feed.columns if c != "_rescued_data"]
-    return SilverResult("order_event", split.latest.select(*out), rejected, lambda: split.superseded,
-                        lambda: rule_metrics(flagged, structural, "order_event", dq_run_id, run_ts), (flagged, split.latest))
+    return SilverResult("order_event", split.latest.select(*out), rejected, flagged, lambda: split.superseded,
+                        lambda: rule_metrics(flagged, structural, "order_event", dq_run_id, run_ts), (split.counted,))
 
 
 # Each of these runs a job, stores its tables in a new folder of the shared work

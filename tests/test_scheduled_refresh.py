@@ -3,6 +3,7 @@
 import datetime as dt
 import threading
 
+from ledgerline.plans.gold import reconcile_fact
 from ledgerline.plans.refreshes import refresh_slots
 from ledgerline.plans.scheduled_refresh import run_stages, scheduled_refresh
 
@@ -34,7 +35,10 @@ def test_refresh_reaches_gold(spark, sf001, tmp_path):
     assert not failed, failed[0]["error_message"]
     slot = refresh_slots(log).collect()
     assert len(slot) == 1 and slot[0]["outcome"] == "ON_TIME" and slot[0]["unfinished_attempts"] == 0
-    assert spark.read.parquet(f"{tmp_path}/run/gold/fact_sales").count() == log.filter("task_name = 'gold_checks' and status = 'SUCCESS'").first()["records_processed"]
+    fact = spark.read.parquet(f"{tmp_path}/run/gold/fact_sales")
+    assert fact.count() == log.filter("task_name = 'gold_checks' and status = 'SUCCESS'").first()["records_processed"]
+    lost = reconcile_fact(spark, sf001, fact.limit(10)).first()
+    assert (lost["fact_rows"], lost["status"]) == (10, "FAIL")
 
 
 def test_nothing_is_loaded_when_a_table_is_missing(spark, sf001, tmp_path):

@@ -2,7 +2,9 @@
 
 import datetime as dt
 
-from ledgerline.operators.versions import live_rows, split_versions
+from pyspark.sql import functions as F
+
+from ledgerline.operators.versions import VERSIONS, live_rows, split_versions
 
 SCHEMA = ("cdc_run_id string, cdc_extracted_at timestamp, cdc_op string, k bigint, v string, "
           "updated_at timestamp, is_deleted boolean, _ingest_ts timestamp, bronze_load_date date")
@@ -49,3 +51,11 @@ def test_split_versions_covers_every_row(spark):
     assert len(latest) == 4
     assert len(latest) + len(superseded) == len(ROWS)
     assert sorted(r["v"] for r in superseded) == ["a", "first", "nullts", "old", "second"]
+
+
+def test_only_keys_with_several_rows_are_searched_for_superseded_ones(spark):
+    df = spark.createDataFrame(ROWS + [ROWS[-1]] * 2 + [("r1", t(1), "IU", 4, "single", t(1), False, t(1), None)], SCHEMA)
+    split = split_versions(df, ["k"], drop_null_keys=False)
+    assert {r["k"]: r[VERSIONS] for r in split.counted.collect()} == {1: 3, 2: 2, 3: 3, None: 3, 4: 1}
+    assert sorted(r["v"] for r in split.superseded.collect()) == ["a", "first", "nullts", "old", "orphan", "orphan", "second"]
+    assert split.find_superseded(split.counted.withColumn(VERSIONS, F.lit(1))).isEmpty()
