@@ -112,11 +112,13 @@ METRIC_COLUMNS = (
 
 
 def rule_metrics(df: DataFrame, rules: Sequence[Rule], table_name: str, dq_run_id: str,
-                 run_ts: _dt.datetime | None = None) -> DataFrame:
+                 run_ts: _dt.datetime | None = None, passed: DataFrame | None = None) -> DataFrame:
     """One metrics row per rule, from a single aggregate over ``df``.
 
     Rules sharing a name are combined (a row fails the rule if it fails any
     part). On empty input counts are 0, the percentage 0.0 and status PASSED.
+    ``passed``, one row with one number, counts checked rows that are not in
+    ``df`` because they are known to pass every rule.
     """
     if not rules:
         schema = ("dq_run_id string, table_name string, rule_name string, rule_category string, "
@@ -132,6 +134,9 @@ def rule_metrics(df: DataFrame, rules: Sequence[Rule], table_name: str, dq_run_i
         cond = _any([F.coalesce(r.fails, F.lit(False)) for r in group])
         aggs.append(F.count_if(cond).alias(f"__f{i}"))
     totals = df.agg(*aggs)
+    if passed is not None:
+        totals = (totals.crossJoin(passed.toDF("__passed"))
+                  .withColumn("__checked", F.col("__checked") + F.coalesce("__passed", F.lit(0))))
     rows = []
     for i, (name, group) in enumerate(by_name.items()):
         rows.append(F.struct(F.lit(name).alias("rule_name"),

@@ -327,8 +327,14 @@ def silver_order_event_result(spark: SparkSession, data_dir: str, dq_run_id: str
     std = clean.withColumns({"city": title_words("city"), "event_status": upper_code("event_status")})
     split = split_versions(std, ("event_id",), EVENT_ORDER, drop_null_keys=True)
     out = [c for c in feed.columns if c != "_rescued_data"]
+
+    def metrics():
+        # every row is either rejected or counted among its event's versions, so the feed isn't read again
+        passed = split.counted.agg(F.sum(VERSIONS))
+        return rule_metrics(rejected, structural, "order_event", dq_run_id, run_ts, passed)
+
     return SilverResult("order_event", split.latest.select(*out), rejected, flagged, lambda: split.superseded,
-                        lambda: rule_metrics(flagged, structural, "order_event", dq_run_id, run_ts), (split.counted,))
+                        metrics, (split.counted, rejected))
 
 
 # Each of these runs a job, stores its tables in a new folder of the shared work

@@ -35,6 +35,11 @@ def shop(spark, tmp_path_factory):
         {**order, "order_id": 4, "customer_id": 2}, {**order, "order_id": 5, "customer_id": None},
         {**order, "order_id": 6, "cdc_op": "SD"}, {**order, "order_id": 7, "grand_total_amount": None},
         {**order, "order_id": 8, "total_tax_amount": Decimal(-2), "grand_total_amount": Decimal(7)}])
+    event = dict(bronze_load_date=DAY.date(), _source_file="f1", event_timestamp=DAY, city=" new york", event_status="ok ")
+    table("order_event_feed", [
+        {**event, "event_id": "a"}, {**event, "event_id": "a"}, {**event, "event_id": "a", "event_timestamp": None},  # a copy, and an older one
+        {**event, "event_id": "b", "city": None}, {**event, "event_id": None}, {**event, "event_id": None},
+        {**event, "event_id": "a", "_ingest_ts": None}, {**event, "event_id": "c", "_rescued_data": "{}", "bronze_load_date": None}])
     return folder
 
 
@@ -54,6 +59,29 @@ def test_orders_are_checked_and_a_rerun_leaves_one_copy(spark, shop, tmp_path):
         result.write(str(tmp_path))
 
 
+def test_order_events_are_measured_without_reading_the_feed_again(spark, shop, tmp_path):
+    result = silver.silver_order_event_result(spark, shop)
+    accepted = result.write(str(tmp_path))
+    assert sorted((r["event_id"], r["city"], r["event_status"]) for r in accepted.collect()) == [("a", "New York", "OK"), ("b", None, "OK")]
+    rejected = spark.read.parquet(f"{tmp_path}/silver_order_event_rejects").collect()
+    assert sorted((r["event_id"] or "", r["dq_failed_rules"], r["dq_missing_columns"]) for r in rejected) == [
+        ("", ["DQ023"], "event_id"), ("", ["DQ023"], "event_id"), ("a", ["DQ001"], "_ingest_ts"), ("c", ["DQ001", "DQ002", "DQ004"], "bronze_load_date")]
+    duplicates = spark.read.parquet(f"{tmp_path}/silver_order_event_duplicates").collect()
+    assert sorted((r["event_id"], r["event_timestamp"] is None) for r in duplicates) == [("a", False), ("a", True)]
+    metrics = spark.read.parquet(f"{tmp_path}/quality_audit").collect()
+    assert {r["rule_name"]: (r["total_records_checked"], r["failed_records_count"], r["passed_records_count"]) for r in metrics} == {
+        "DQ001": (8, 2, 6), "DQ002": (8, 1, 7), "DQ004": (8, 1, 7), "DQ023": (8, 2, 6)}
+
+    again = silver.silver_order_event_result(spark, shop)
+    for step in again.shared:
+        step.persist()
+    try:
+        assert again.rejected.count() == 4 and again.metrics.inputFiles() == []
+    finally:
+        for step in again.shared:
+            step.unpersist()
+
+
 def test_customers_without_a_key_are_rejected(spark, shop):
     rows = silver.silver_customers(spark, shop).collect()
     assert [(r["customer_id"], r["full_name"], r["email"], r["status_code"]) for r in rows] == [(1, "Ada", "a@x.org", "ACTIVE")]
