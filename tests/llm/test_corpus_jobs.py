@@ -202,6 +202,19 @@ def test_mix_meets_targets(spark):
     assert ((sums["t"] - sums["k"]).abs() <= 40).all() and mixed["copies"].max() <= 3
 
 
+def test_mix_sums_documents_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def size(i):
+        read.add(1)
+        return i % 7
+
+    docs = spark.range(60).select("id", F.when(F.col("id") % 3 > 0, "a").alias("source"), F.udf(size, "long").asNondeterministic()("id").alias("size"))
+    mixed = mix_sources(docs, shares={"even": (F.col("id") % 2 == 0, 0.5)})
+    assert read.value == 60
+    assert mixed.count() == 60
+
+
 def test_secrets():
     key = "AKIA" + "ABCDEFGH12345678"
     text = f'é token = "abcdef1234" {key} ' + "0123456789abcdef" * 2 + ' api_key: abc\nSEED = "q7Zp2Lk9Xw3R"\nauthToken: SEED\nnote: nothing'

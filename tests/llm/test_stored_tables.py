@@ -91,7 +91,9 @@ def test_source_mix(spark, corpus):
         full = {s for s in free if left * weight[s] > 3 * held[s]}
         target |= {s: 3 * held[s] if full else left * weight[s] for s in full or free}
         free -= full or free
-    rows = {r["doc_id"]: r for r in queries.source_mix(spark, folder).collect()}
+    mixed = queries.source_mix(spark, folder)
+    assert not any("/documents.parquet/" in file for file in mixed.inputFiles())  # texts are not read again
+    rows = {r["doc_id"]: r for r in mixed.collect()}
     taken = dict.fromkeys(order, 0)
     for size, (key, _, source) in zip(sizes, docs):
         row = rows.pop(key)
